@@ -1,0 +1,80 @@
+"""Comparison of a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+
+def duck(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in pdf.astype(object).itertuples(index=False, name=None)]
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in tuple(r)) for r in df.collect()]
+
+
+def _key(r):
+    out = []
+    for v in r:
+        if isinstance(v, float):
+            v = round(v, 6)
+        out.append((v is None, type(v).__name__, v if v is not None else 0))
+    return tuple(out)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, data_dir: str, sql: str, ordered: bool = False) -> list[tuple]:
+    want_pdf = duck(data_dir, sql)
+    assert list(df.columns) == list(want_pdf.columns), (df.columns, list(want_pdf.columns))
+    got, want = spark_rows(df), rows_of(want_pdf)
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert _close(g, w), (g, w)
+    return got
