@@ -18,7 +18,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True, integer_object_nulls=True)
 
 
 def _norm(v):
