@@ -41,12 +41,18 @@ def age_band(age: Column, bands=AGE_BANDS, default: str = "Unknown") -> Column:
     return expr.otherwise(default)
 
 
-def age_band_rule(age):
-    """The same banding as a plain Python function, for callers that supply their own
-    classification rule to ``plans.age.count_age_bands_with_rule``."""
-    if age is None:
-        return "Unknown"
-    for label, lo, hi in AGE_BANDS:
-        if (lo is None or age >= lo) and (hi is None or age <= hi):
-            return label
-    return "Unknown"
+def age_band_rule(bands=AGE_BANDS, default: str = "Unknown"):
+    """The banding as a plain Python function of one age, for callers that supply their own
+    classification rule to ``plans.age.count_age_bands_with_rule``. The returned function
+    closes over its bands only, so it is shipped to Python workers by value."""
+    bands = tuple(bands)
+
+    def rule(age):
+        if age is None:
+            return default
+        for label, lo, hi in bands:
+            if (lo is None or age >= lo) and (hi is None or age <= hi):
+                return label
+        return default
+
+    return rule

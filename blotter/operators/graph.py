@@ -29,11 +29,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             F.col("b").alias("vertex"), F.col("label")
         )
         merged = labels.union(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = merged.alias("m").join(
-            merged.alias("l"), F.col("m.label") == F.col("l.vertex"), "left"
-        ).select(
-            F.col("m.vertex").alias("vertex"),
-            F.least(F.col("m.label"), F.coalesce(F.col("l.label"), F.col("m.label"))).alias("label"),
+        parent = merged.select(F.col("vertex").alias("p_vertex"), F.col("label").alias("p_label"))
+        hop = merged.join(parent, merged["label"] == parent["p_vertex"], "left").select(
+            "vertex",
+            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
         ).checkpoint()
         changed = hop.join(labels, ["vertex", "label"], "left_anti").limit(1).count()
         labels = hop

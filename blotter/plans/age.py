@@ -29,14 +29,14 @@ def count_age_bands(crimes: DataFrame, phrase: str = AGGRAVATED_ASSAULT,
     )
 
 
-def count_age_bands_with_rule(crimes: DataFrame, rule: Callable[[object], str] = age_band_rule,
+def count_age_bands_with_rule(crimes: DataFrame, rule: Callable[[object], str] | None = None,
                               phrase: str = AGGRAVATED_ASSAULT) -> DataFrame:
     """Same result as ``count_age_bands`` with the banding given as a Python function.
 
     Rows are first counted per distinct age inside the JVM; the Python rule then runs once
     per distinct age (a bounded set), not once per report, and the bands are summed.
     """
-    classify = F.udf(rule, "string", useArrow=True)
+    classify = F.udf(rule or age_band_rule(), "string", useArrow=True)
     per_age = assault_victims(crimes, phrase).groupBy("vict_age").agg(F.count("*").alias("n"))
     return (
         per_age.groupBy(classify(F.col("vict_age")).alias("age_group"))

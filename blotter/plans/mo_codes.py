@@ -106,3 +106,8 @@ SELECT a.code AS code_a, b.code AS code_b, count(*) AS reports
 FROM t a JOIN t b ON a.rid = b.rid AND a.code < b.code
 GROUP BY 1, 2
 """
+
+APPROX_TOP_MO_CODES_SQL = f"""
+SELECT code, occurrences AS approx_occurrences FROM {_OCC} o
+ORDER BY occurrences DESC, code LIMIT 20
+"""

@@ -274,3 +274,25 @@ WHERE len(reasons) > 0
 PARTITION_REPORTS_BY_YEAR_SQL = f"""
 SELECT CAST(year({_D}) AS INTEGER) AS occ_year, count(*) AS rows FROM {DUCKDB_CRIMES} c GROUP BY 1
 """
+
+
+def _profile_sql() -> str:
+    from blotter.sources.tables import CRIME_SCHEMA
+
+    parts = []
+    for table, period in CRIME_EXTRACTS:
+        for f in CRIME_SCHEMA.fields:
+            c = f.name
+            blanks = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_replace({c}, '\\s', '', 'g') = '')"
+                      if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT)")
+            zeros = (f"count(*) FILTER (WHERE {c} = 0)" if isinstance(f.dataType, T.NumericType)
+                     else "CAST(0 AS BIGINT)")
+            parts.append(
+                f"SELECT '{period}' AS period, '{c}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, {blanks} AS blanks, {zeros} AS zeros "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+DATA_QUALITY_PROFILE_SQL = _profile_sql()
