@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy per-row work over the available cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned to the default parallelism when it arrives in fewer
+    partitions than that, else unchanged.
+
+    A large input already arrives in many file splits and passes through untouched; a small
+    input stored as a few unsplittable files would otherwise run its expensive expressions
+    on a few cores only.
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect: no RDD view, leave the plan as it is
+        return df
+    return df.repartition(target) if current < target else df

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import haversine_km, located
+from blotter.functions.geo import h_to_km, haversine_h, haversine_km, located
 from blotter.functions.text import code_of_line, description_of_line, mo_pieces
 from blotter.operators.joins import small_side
+from blotter.operators.parallel import spread
 from blotter.plans.common import DUCKDB_CRIMES, dated, duckdb_report_date
 from blotter.sources.tables import read_crimes, read_mo_code_lines, read_stations
 
@@ -93,9 +94,10 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     """Per located report: the nearest station row (ties to the smallest objectid) and the
     distance to the nearest station of the report's own area (NULL when it has none).
 
-    The station list is gathered into one array row on the executors and broadcast-joined
-    to every report on a constant key; each report then scans that array with higher-order
-    functions inside the JVM. The list size is checked first.
+    The station list (size-checked) is gathered into one array row on the executors and
+    broadcast to every report; each report scans that array with higher-order functions
+    inside the JVM, comparing the haversine term ``h`` and converting only the two winners
+    to kilometres. No report is ever paired with stations as rows.
     """
     n = stations.limit(STATION_LIMIT + 1).count()
     if n > STATION_LIMIT:
@@ -103,7 +105,7 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     station_array = stations.agg(
         F.collect_list(F.struct("objectid", "prec", "division", "y", "x")).alias("stations")
     ).withColumn("__k", F.lit(0))
-    reports = crimes.where(located(F.col("lat"), F.col("lon"))).select(
+    reports = spread(crimes.where(located(F.col("lat"), F.col("lon")))).select(
         "dr_no", "loaded_at", "area", "lat", "lon", F.lit(0).alias("__k")
     )
     j = reports.join(F.broadcast(station_array), "__k")
@@ -112,7 +114,7 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
         F.transform(
             "stations",
             lambda s: F.struct(
-                haversine_km(F.col("lat"), F.col("lon"), s["y"], s["x"]).alias("km"),
+                haversine_h(F.col("lat"), F.col("lon"), s["y"], s["x"]).alias("h"),
                 s["objectid"].alias("objectid"),
                 s["prec"].alias("prec"),
                 s["division"].alias("division"),
@@ -120,15 +122,15 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
         ),
     )
     nearest = F.array_min("scored")
-    own = F.array_min(
-        F.transform(F.filter("scored", lambda s: s["prec"] == F.col("area")), lambda s: s["km"])
+    own_h = F.array_min(
+        F.transform(F.filter("scored", lambda s: s["prec"] == F.col("area")), lambda s: s["h"])
     )
     return scored.select(
         "dr_no", "loaded_at", "area",
         nearest["prec"].alias("nearest_prec"),
         nearest["division"].alias("nearest_division"),
-        nearest["km"].alias("nearest_km"),
-        own.alias("own_km"),
+        h_to_km(nearest["h"]).alias("nearest_km"),
+        h_to_km(own_h).alias("own_km"),
     )
 
 
