@@ -17,7 +17,7 @@ from blotter.plans import ingest, models, mo_codes, places, quality
 from blotter.session import shared_dir
 from blotter.sources import files
 from blotter.sources.tables import CRIME_COLUMNS, read_crimes
-from tests import oracle
+from tests import duckdb_check
 from tests.util import crimes
 
 
@@ -143,7 +143,7 @@ def test_distinct_locations_within_five_percent(spark, odd):
 
 def test_components_match_union_find(spark, sf01):
     got = {r.code: r.component for r in mo_codes.mo_code_components(spark, sf01).collect()}
-    pairs = oracle.duck(sf01, mo_codes.MO_CODE_PAIRS_SQL)
+    pairs = duckdb_check.duck(sf01, mo_codes.MO_CODE_PAIRS_SQL)
     links = pairs[pairs.reports >= 50]
     parent = {}
 
