@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import h_to_km, haversine_h, haversine_km, located
-from blotter.functions.text import code_of_line, description_of_line, mo_pieces
+from blotter.functions.text import code_of_line, description_of_line, mo_pieces, mo_tokens
 from blotter.operators.joins import small_side
 from blotter.operators.parallel import spread
 from blotter.plans.common import DUCKDB_CRIMES, dated, duckdb_report_date
@@ -37,6 +37,29 @@ def weapon_codes(codes: DataFrame, pattern: str = WEAPON_PATTERN) -> DataFrame:
     return codes.where(F.lower("description").rlike(pattern)).select("code")
 
 
+def with_weapon_hits(df: DataFrame, codes: DataFrame, pattern: str = WEAPON_PATTERN,
+                     out: str = "weapon_codes") -> DataFrame:
+    """Adds ``out``: the distinct MO tokens of each row (split at runs of white space) that
+    are weapon codes, in ascending order (empty when none). The weapon code set is gathered
+    into one array row (size-checked) and joined on a constant key, so matching is an array
+    intersection inside the JVM; works on batch and streaming inputs alike."""
+    weapons = small_side(weapon_codes(codes, pattern)).agg(F.collect_set("code").alias("__weapon_set"))
+    weapons = F.broadcast(weapons.withColumn("__k", F.lit(0)))
+    rows = df.withColumn("__k", F.lit(0)).join(weapons, "__k")
+    toks = F.coalesce(mo_tokens("mocodes"), F.array().cast("array<string>"))
+    hits = F.array_sort(F.array_intersect(toks, F.coalesce(F.col("__weapon_set"), F.array().cast("array<string>"))))
+    return rows.withColumn(out, hits).drop("__k", "__weapon_set")
+
+
+def weapon_agreement(crimes: DataFrame, codes: DataFrame) -> DataFrame:
+    """Reports by whether a weapon is recorded and whether an MO code names a weapon."""
+    hits = with_weapon_hits(crimes.select("weapon_used_cd", "mocodes"), codes)
+    return hits.groupBy(
+        F.col("weapon_used_cd").isNotNull().alias("weapon_recorded"),
+        (F.size("weapon_codes") > 0).alias("weapon_mo_code"),
+    ).agg(F.count("*").alias("reports"))
+
+
 def station_distance(df: DataFrame) -> DataFrame:
     return df.withColumn("distance", haversine_km(F.col("lat"), F.col("lon"), F.col("y"), F.col("x")))
 
@@ -154,6 +177,10 @@ def distance_bands_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_band_counts(read_crimes(spark, data_dir, False), read_stations(spark, data_dir))
 
 
+def weapon_mo_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weapon_agreement(read_crimes(spark, data_dir, False), _codes(spark, data_dir))
+
+
 def nearest_station_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_stations(read_crimes(spark, data_dir, False), read_stations(spark, data_dir))
 
@@ -210,3 +237,13 @@ n AS (SELECT rid, arg_min(prec, (km, objectid)) AS nearest_prec,
       FROM d GROUP BY rid)
 SELECT dr_no, loaded_at, area, nearest_prec, nearest_division, nearest_km, own_km FROM n
 """
+
+WEAPON_MO_AGREEMENT_SQL = f"""
+WITH w AS (SELECT DISTINCT code FROM {_CODES_SQL} WHERE regexp_matches(lower(description), 'gun|weapon')),
+r AS (SELECT row_number() OVER () AS rid, weapon_used_cd,
+             list_filter(regexp_split_to_array(coalesce(mocodes, ''), '\\s+'), lambda x: x <> '') AS toks
+      FROM {DUCKDB_CRIMES} c),
+h AS (SELECT DISTINCT rid FROM (SELECT rid, unnest(toks) AS code FROM r) JOIN w USING (code))
+SELECT r.weapon_used_cd IS NOT NULL AS weapon_recorded, h.rid IS NOT NULL AS weapon_mo_code, count(*) AS reports
+FROM r LEFT JOIN h USING (rid) GROUP BY 1, 2
+"""

@@ -78,6 +78,19 @@ def weapon_usage(crimes: DataFrame) -> DataFrame:
     return per.withColumn("share_of_year", share).where(F.col("weapon_used_cd").isNotNull())
 
 
+def descent_mix(crimes: DataFrame) -> DataFrame:
+    """Reports per (area, victim descent code), NULL descent as its own group, with the share
+    of the area's reports."""
+    per = crimes.where(F.col("area").isNotNull()).groupBy("area", "vict_descent").agg(
+        F.count("*").alias("reports")
+    )
+    return per.withColumn("share", F.col("reports") / F.sum("reports").over(Window.partitionBy("area")))
+
+
+def victim_descent_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descent_mix(read_crimes(spark, data_dir, False))
+
+
 def crime_counts_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_by_year_area(read_crimes(spark, data_dir, False))
 
@@ -161,3 +174,8 @@ SELECT * FROM (
   FROM {DUCKDB_CRIMES} c WHERE {_D} IS NOT NULL GROUP BY 1, 2)
 WHERE weapon_used_cd IS NOT NULL
 """
+
+VICTIM_DESCENT_BY_AREA_SQL = f"""
+SELECT area, vict_descent, count(*) AS reports, count(*) / sum(count(*)) OVER (PARTITION BY area) AS share
+FROM {DUCKDB_CRIMES} c WHERE area IS NOT NULL GROUP BY area, vict_descent
+"""

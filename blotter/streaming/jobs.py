@@ -20,10 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import report_date
 from blotter.functions.rules import closed_flag
-from blotter.functions.text import mo_tokens
-from blotter.operators.joins import small_side
 from blotter.operators.versions import merge_latest, publish_version, read_current
-from blotter.plans.distance import parse_code_lines, weapon_codes
+from blotter.plans.distance import parse_code_lines, with_weapon_hits
 from blotter.sources.tables import CRIME_COLUMNS, CRIME_SCHEMA
 
 REPORT_STREAM_SCHEMA = T.StructType(CRIME_SCHEMA.fields + [T.StructField("period", T.StringType())])
@@ -74,15 +72,9 @@ def first_arrivals(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def weapon_alerts(stream: DataFrame, codes: DataFrame) -> DataFrame:
-    """Arriving rows whose MO tokens include a weapon code, with the matching codes sorted.
-
-    The weapon codes are gathered into one array row (size-checked) and joined to the stream
-    on a constant key; matching is an array intersection inside the JVM."""
-    weapons = small_side(weapon_codes(codes)).agg(F.collect_set("code").alias("weapon_set"))
-    weapons = F.broadcast(weapons.withColumn("__k", F.lit(0)))
-    rows = stream.withColumn("__k", F.lit(0)).join(weapons, "__k")
-    hits = F.array_sort(F.array_intersect(F.coalesce(mo_tokens("mocodes"), F.array().cast("array<string>")), F.col("weapon_set")))
-    return rows.select("dr_no", "loaded_at", "area", "period", hits.alias("weapon_codes")).where(
+    """Arriving rows whose MO tokens include a weapon code, with the matching codes sorted."""
+    hits = with_weapon_hits(stream, codes)
+    return hits.select("dr_no", "loaded_at", "area", "period", "weapon_codes").where(
         F.size("weapon_codes") > 0
     )
 
