@@ -196,3 +196,23 @@ def test_closure_model_beats_crime_code_baseline(spark, sf01):
     mine = ev.evaluate(test.join(scores, "dr_no").select("label", F.col("p_closed").alias("raw")))
     assert scores.count() == test.count()
     assert mine >= base - 0.01
+
+
+def test_raw_files_ingest_unchanged(spark, odd):
+    from blotter.sources.csv import EXACT_CSV_OPTIONS
+
+    root = fresh(spark, "raw")
+    csv = {}
+    for name in ("crimes_2010_2019", "crimes_2020_2025", "police_stations"):
+        path = f"{root}/raw/{name}"
+        spark.read.parquet(f"{odd}/{name}.parquet").write.options(**EXACT_CSV_OPTIONS).csv(path)
+        csv[name] = path
+    lines = f"{root}/raw/mo_codes.txt"
+    spark.read.parquet(f"{odd}/mo_code_lines.parquet").coalesce(1).write.text(lines)
+    counts = ingest.ingest_raw_sources(spark, csv, lines, f"{root}/parquet")
+    for name in ("crimes_2010_2019", "crimes_2020_2025"):
+        got = spark.read.parquet(f"{root}/parquet/{name}.parquet")
+        assert rows(got) == rows(spark.read.parquet(f"{odd}/{name}.parquet"))
+    st = spark.read.parquet(f"{root}/parquet/police_stations.parquet")
+    assert dict(st.dtypes)["prec"] == "int" and st.count() == counts["police_stations"]
+    assert counts["mo_codes"] == spark.read.parquet(f"{odd}/mo_code_lines.parquet").count()
