@@ -32,9 +32,6 @@ SCHEMA_CHECK_SCHEMA = T.StructType(
         T.StructField("matches", T.BooleanType()),
     ]
 )
-# Salt buckets per year when writing year partitions: spreads a hot year over several
-# writer tasks while keeping a bounded number of files per year.
-WRITERS_PER_YEAR = 8
 
 
 def schema_check(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame:
@@ -84,15 +81,25 @@ def deduplicate(crimes: DataFrame) -> DataFrame:
 
 
 def version_audit(crimes: DataFrame) -> DataFrame:
-    """Report numbers on two or more rows with their version history."""
+    """Report numbers on two or more rows with their version history.
+
+    Rows are hash-partitioned on dr_no once; the per-version and per-report aggregations
+    both reuse that partitioning, so the audit costs a single shuffle.
+    """
+    per_version = (
+        crimes.select("dr_no", "loaded_at", "status_desc")
+        .repartition("dr_no")
+        .groupBy("dr_no", "loaded_at")
+        .agg(F.count("*").alias("n"), F.min("status_desc").alias("lo"), F.max("status_desc").alias("hi"))
+    )
     return (
-        crimes.groupBy("dr_no")
+        per_version.groupBy("dr_no")
         .agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("loaded_at").alias("versions"),
+            F.sum("n").cast("bigint").alias("rows"),
+            F.count("loaded_at").alias("versions"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.coalesce(F.min("status_desc") != F.max("status_desc"), F.lit(False)).alias("status_changed"),
+            F.coalesce(F.min("lo") != F.max("hi"), F.lit(False)).alias("status_changed"),
         )
         .where(F.col("rows") >= 2)
     )
@@ -147,12 +154,17 @@ def validate(crimes: DataFrame, stations: DataFrame, out_dir: str) -> tuple[str,
     return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
 
 
-def write_by_year(crimes: DataFrame, out_dir: str, writers_per_year: int = WRITERS_PER_YEAR) -> None:
+def write_by_year(crimes: DataFrame, out_dir: str) -> None:
     """All rows plus ``occ_year`` as a dataset partitioned by occurrence year, replacing
-    earlier contents; undated rows land in the NULL partition."""
+    earlier contents; undated rows land in the NULL partition.
+
+    No shuffle: each task sorts its own rows by year and writes one file per year it holds.
+    Extracts arrive roughly in publication order, so a task holds few occurrence years and
+    the file count stays near the task count, while a hot year is written by every task
+    that holds it instead of by one.
+    """
     d = with_occurrence(crimes).withColumn("occ_year", F.col("year")).drop("occ_date", "year")
-    salt = F.pmod(F.xxhash64("dr_no", "loaded_at"), F.lit(writers_per_year))
-    d.repartition("occ_year", salt).write.mode("overwrite").partitionBy("occ_year").parquet(out_dir)
+    d.write.mode("overwrite").partitionBy("occ_year").parquet(out_dir)
 
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
