@@ -3,7 +3,7 @@ versions, validation with quarantine, and year-partitioned storage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,14 +83,12 @@ def deduplicate(crimes: DataFrame) -> DataFrame:
 def version_audit(crimes: DataFrame) -> DataFrame:
     """Report numbers on two or more rows with their version history.
 
-    Rows are hash-partitioned on dr_no once; the per-version and per-report aggregations
-    both reuse that partitioning, so the audit costs a single shuffle.
+    Rows are first aggregated per (dr_no, loaded_at) with a map-side partial step, so copies
+    of one version collapse inside each task even when they are a large share of the input;
+    only distinct versions reach the per-report aggregation.
     """
-    per_version = (
-        crimes.select("dr_no", "loaded_at", "status_desc")
-        .repartition("dr_no")
-        .groupBy("dr_no", "loaded_at")
-        .agg(F.count("*").alias("n"), F.min("status_desc").alias("lo"), F.max("status_desc").alias("hi"))
+    per_version = crimes.groupBy("dr_no", "loaded_at").agg(
+        F.count("*").alias("n"), F.min("status_desc").alias("lo"), F.max("status_desc").alias("hi")
     )
     return (
         per_version.groupBy("dr_no")
@@ -108,17 +106,10 @@ def version_audit(crimes: DataFrame) -> DataFrame:
 def status_changes(crimes: DataFrame) -> DataFrame:
     """Transitions between consecutive versions of each report, counted per status pair.
 
-    Rows are hash-partitioned on dr_no once; the de-duplication on (dr_no, loaded_at) and
-    the window over each report's versions both reuse that partitioning, so there is one
-    shuffle.
+    Copies of a version collapse map-side in the (dr_no, loaded_at) aggregation; the window
+    over each report's versions then sees distinct versions only.
     """
-    from pyspark.sql import Window
-
-    versions = (
-        crimes.select("dr_no", "loaded_at", "status_desc")
-        .repartition("dr_no")
-        .dropDuplicates(["dr_no", "loaded_at"])
-    )
+    versions = crimes.groupBy("dr_no", "loaded_at").agg(F.max("status_desc").alias("status_desc"))
     w = Window.partitionBy("dr_no").orderBy("loaded_at")
     pairs = versions.select(
         F.lag("status_desc").over(w).alias("from_status"),
