@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The published date format and a guard that insists on two-digit month, day and hour.
+# The published date format, and the same format as a pattern: two-digit month 01-12, day,
+# four-digit year, 12-hour clock hour 01-12, minutes and seconds 00-59, AM or PM.
 REPORT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-REPORT_DATE_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
+REPORT_DATE_SHAPE = r"^(0[1-9]|1[0-2])/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,9 +20,15 @@ def _col(c: Column | str) -> Column:
 
 
 def report_date(c: Column | str) -> Column:
-    """Calendar date of a published date string, or NULL when it is not in the exact form."""
+    """Calendar date of a published date string, or NULL when it is not in the exact form.
+
+    Once the text has the published shape, its year, month and day are rearranged into an
+    ISO date and cast, which checks the day against the month (and leap years) without a
+    pattern-based parser per row; the time of day never changes the date.
+    """
     c = _col(c)
-    return F.when(c.rlike(REPORT_DATE_SHAPE), F.try_to_date(c, REPORT_DATE_FORMAT))
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(c.rlike(REPORT_DATE_SHAPE), iso.try_cast("date"))
 
 
 def report_year(c: Column | str) -> Column:

@@ -7,8 +7,8 @@ micro-batch ended: file sinks are exactly-once, and table sinks are versioned pe
 a replayed batch changes nothing.
 
 Each ``run_*`` function starts the query with ``trigger(availableNow=True)`` (process what
-has landed, in micro-batches, then stop) and waits for it; ``start_*`` functions return
-the running query for continuous use.
+has landed, in micro-batches, then stop) and waits for it; ``start_append`` runs any of the
+append-only queries continuously on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -102,6 +102,16 @@ def _append(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     )
 
 
+def start_append(df: DataFrame, sink: str, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
+    """Runs an append-only streaming query continuously into a Parquet sink."""
+    return (
+        df.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start(sink)
+    )
+
+
 def run_daily_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
     _run(_append(daily_counts(report_stream(spark, landing)), sink, checkpoint))
     return spark.read.parquet(sink)

@@ -32,6 +32,12 @@ def one(spark, expr, value, schema="v string"):
         (None, None),
         ("13/40/2020 12:00:00 AM", None),
         ("01/08/2020 12:00:00 AM ", None),
+        ("02/29/2020 07:15:00 PM", "2020-02-29"),
+        ("02/29/2021 12:00:00 AM", None),
+        ("02/30/2020 12:00:00 AM", None),
+        ("01/08/2020 00:00:00 AM", None),
+        ("01/08/2020 13:00:00 PM", None),
+        ("01/08/2020 12:60:00 AM", None),
     ],
 )
 def test_report_date_accepts_only_the_published_form(spark, text, expected):
