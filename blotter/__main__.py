@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> in blotter.plans, e.g. age.age_band_counts")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per source table")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing earlier output)")
+    parser.add_argument("--out", help="write the result here as Parquet; the folder must not exist yet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, app_name=f"blotter {args.job}")
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
