@@ -6,10 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The white-space characters of Java's regex class \s: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_white_space(c: Column | str) -> Column:
+    """Leading and trailing white space removed (no regular expression per row)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def is_blank(c: Column | str) -> Column:
+    """True for a string that is empty or only white space; NULL stays NULL."""
+    return F.length(strip_white_space(c)) == 0
+
+
 def mo_tokens(c: Column | str) -> Column:
     """MO codes of a report: pieces split at runs of white space, empty pieces dropped.
 
@@ -35,16 +50,16 @@ def description_of_line(c: Column | str) -> Column:
 
 def collapse_spaces(c: Column | str) -> Column:
     """Leading and trailing white space removed, inner runs replaced by one space; case kept."""
-    return F.regexp_replace(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(strip_white_space(c), r"\s+", " ")
 
 
 def canonical_name(c: Column | str) -> Column:
     """Leading and trailing white space removed, then Unicode upper case."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(strip_white_space(c))
 
 
 def parse_money(c: Column | str) -> Column:
     """Amount of a money text such as ``$54,321``: '$' and ',' removed, surrounding white
     space ignored; anything that is then not a number (``-``, ``N/A``, ``250000+``) is NULL."""
-    cleaned = F.regexp_replace(F.regexp_replace(_col(c), r"[$,]", ""), r"^\s+|\s+$", "")
+    cleaned = strip_white_space(F.translate(_col(c), "$,", ""))
     return cleaned.try_cast("double")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from blotter.functions.dates import report_date
 from blotter.functions.geo import located
+from blotter.functions.text import is_blank
 from blotter.operators.joins import small_side
 from blotter.operators.versions import latest_per_key, merge_latest, read_current
 from blotter.plans.common import DUCKDB_CRIMES, duckdb_report_date, with_occurrence
@@ -50,7 +51,7 @@ def column_profile(df: DataFrame, period: str) -> DataFrame:
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.isNotNull() & (F.regexp_replace(c, r"\s", "") == "")).alias(f"b{i}"))
+            aggs.append(F.count_if(is_blank(c)).alias(f"b{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
         if isinstance(field.dataType, T.NumericType):
