@@ -66,3 +66,13 @@ def test_both_ansi_settings(spark, odd, ansi):
         assert mo_codes.parse_mo_codes(spark, odd).count() > 0
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_sql_form_equals_its_preset(spark, data):
+    from blotter.sources.tables import read_stations
+
+    crimes = read_crimes(spark, data, False)
+    stations = read_stations(spark, data)
+    sql = [tuple(r) for r in closure.top_areas_by_closure_sql(spark, crimes, stations).collect()]
+    preset = [tuple(r) for r in closure.top_areas_valid_only(crimes, stations).collect()]
+    assert sql == preset
