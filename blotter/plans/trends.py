@@ -16,6 +16,11 @@ from blotter.sources.tables import PERIOD_FIRST_YEAR, read_crimes
 
 ROLLING_DAYS = 7
 LATE_REPORT_DAYS = 30
+# Months of history behind each anomaly score, the score that flags a month, and the
+# least mean monthly volume of that history for a month to be scored at all.
+ANOMALY_HISTORY_MONTHS = 12
+ANOMALY_Z = 3.0
+ANOMALY_MIN_MEAN = 5.0
 
 
 def monthly_counts(crimes: DataFrame) -> DataFrame:
@@ -89,6 +94,58 @@ def late_reports(crimes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_anomalies(crimes: DataFrame, history: int = ANOMALY_HISTORY_MONTHS,
+                      threshold: float = ANOMALY_Z, min_mean: float = ANOMALY_MIN_MEAN) -> DataFrame:
+    """Area-months whose report count lies ``threshold`` or more standard deviations from the
+    area's mean over the previous ``history`` calendar months. Months whose history averages
+    fewer than ``min_mean`` reports (sparse years of late reports) are not scored.
+
+    Months without reports count as 0: each area's months from its first to its last are
+    generated with ``sequence`` and left-joined to the counts, so gaps are scored too. The
+    window runs per area over that small dense series.
+    """
+    counts = monthly_counts(crimes)
+    span = counts.groupBy("area").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    grid = span.select(
+        "area", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    dense = grid.join(counts, ["area", "month"], "left").withColumn(
+        "reports", F.coalesce(F.col("reports"), F.lit(0)).cast("bigint")
+    )
+    w = Window.partitionBy("area").orderBy("month").rowsBetween(-history, -1)
+    scored = (
+        dense.withColumn("trailing_mean", F.avg("reports").over(w))
+        .withColumn("trailing_sd", F.stddev_samp("reports").over(w))
+        .withColumn("n", F.count("reports").over(w))
+        .where((F.col("n") == history) & (F.col("trailing_sd") > 0) & (F.col("trailing_mean") >= min_mean))
+        .withColumn("z_score", (F.col("reports") - F.col("trailing_mean")) / F.col("trailing_sd"))
+    )
+    return scored.where(F.abs("z_score") >= threshold).select(
+        "area", "month", "reports", "trailing_mean", "trailing_sd", "z_score"
+    )
+
+
+def delay_quantiles(crimes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per crime code: dated reports, mean delay and approximate median and 90th percentile
+    of the days from occurrence to filing (quantile sketches merge map-side)."""
+    d = _with_delay(crimes).where(F.col("delay_days").isNotNull())
+    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    return d.groupBy("crm_cd").agg(
+        F.count("*").alias("reports"), F.avg("delay_days").alias("avg_delay_days"), q.alias("q")
+    ).select(
+        "crm_cd", "reports", "avg_delay_days",
+        F.col("q")[0].cast("int").alias("p50_delay_days"), F.col("q")[1].cast("int").alias("p90_delay_days"),
+    )
+
+
+def monthly_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_anomalies(read_crimes(spark, data_dir, False))
+
+
+def report_delay_quantiles_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_quantiles(read_crimes(spark, data_dir, False))
+
+
 def monthly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_counts(read_crimes(spark, data_dir, False))
 
@@ -159,3 +216,16 @@ FROM (SELECT period, {_D} AS o, {_R} AS r FROM {DUCKDB_CRIMES} c)
 WHERE o IS NOT NULL AND year(o) < CASE period WHEN '2010_2019' THEN 2010 ELSE 2020 END
 GROUP BY 1, 2
 """
+
+MONTHLY_COUNT_ANOMALIES_SQL = f"""
+WITH m AS ({MONTHLY_COUNTS_BY_AREA_SQL}),
+span AS (SELECT area, min(month) AS lo, max(month) AS hi FROM m GROUP BY area),
+grid AS (SELECT area, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+d AS (SELECT g.area, g.month, CAST(coalesce(m.reports, 0) AS BIGINT) AS reports
+      FROM grid g LEFT JOIN m USING (area, month)),
+s AS (SELECT *, avg(reports) OVER w AS trailing_mean, stddev_samp(reports) OVER w AS trailing_sd,
+             count(reports) OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY area ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT area, month, reports, trailing_mean, trailing_sd, (reports - trailing_mean) / trailing_sd AS z_score
+FROM s WHERE n = 12 AND trailing_sd > 0 AND trailing_mean >= 5 AND abs((reports - trailing_mean) / trailing_sd) >= 3
+"""

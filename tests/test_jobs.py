@@ -133,6 +133,23 @@ def test_age_quantiles_within_tolerance(spark, odd):
             assert v in window
 
 
+def test_delay_quantiles_within_tolerance(spark, odd):
+    from blotter.functions.dates import report_date as rd
+    from blotter.plans import trends
+
+    got = {r.crm_cd: r for r in trends.report_delay_quantiles_by_crime_type(spark, odd).collect()}
+    delays = read_crimes(spark, odd, False).select(
+        "crm_cd", F.datediff(rd("date_rptd"), rd("date_occ")).alias("d")).where("d IS NOT NULL")
+    for r in delays.groupBy("crm_cd").agg(F.sort_array(F.collect_list("d")).alias("a")).collect():
+        a, n = r.a, len(r.a)
+        g = got[r.crm_cd]
+        assert g.reports == n
+        slack = max(1, int(0.01 * n))
+        for q, v in ((0.5, g.p50_delay_days), (0.9, g.p90_delay_days)):
+            pos = math.ceil(q * n)
+            assert v in a[max(0, pos - 1 - slack): pos + slack]
+
+
 def test_distinct_locations_within_five_percent(spark, odd):
     got = {r.area: r.approx_locations for r in places.approx_distinct_locations_by_area(spark, odd).collect()}
     exact = read_crimes(spark, odd, False).where("area IS NOT NULL").groupBy("area").agg(
