@@ -19,6 +19,14 @@ def small_side(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(dim) if dim.limit(row_limit + 1).count() <= row_limit else dim
 
 
+def require_bounded(dim: DataFrame, row_limit: int, what: str) -> DataFrame:
+    """``dim`` unchanged after checking it has at most ``row_limit`` rows; raises otherwise.
+    Used before a dimension is folded into one array row that every task receives."""
+    if dim.limit(row_limit + 1).count() > row_limit:
+        raise ValueError(f"{what} has more than {row_limit} rows; use a join instead of an array lookup")
+    return dim
+
+
 def lookup_default(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: str, value: str,
                    out: str, default: str) -> DataFrame:
     """Attach ``dim[value]`` as ``out`` without dropping or multiplying rows.

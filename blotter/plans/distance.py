@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import h_to_km, haversine_h, haversine_km, located
 from blotter.functions.text import code_of_line, description_of_line, mo_pieces, mo_tokens
-from blotter.operators.joins import small_side
+from blotter.operators.joins import BROADCAST_ROW_LIMIT, require_bounded, small_side
 from blotter.operators.parallel import spread
 from blotter.plans.common import DUCKDB_CRIMES, dated, duckdb_report_date
 from blotter.sources.tables import read_crimes, read_mo_code_lines, read_stations
@@ -43,7 +43,8 @@ def with_weapon_hits(df: DataFrame, codes: DataFrame, pattern: str = WEAPON_PATT
     are weapon codes, in ascending order (empty when none). The weapon code set is gathered
     into one array row (size-checked) and joined on a constant key, so matching is an array
     intersection inside the JVM; works on batch and streaming inputs alike."""
-    weapons = small_side(weapon_codes(codes, pattern)).agg(F.collect_set("code").alias("__weapon_set"))
+    bounded = require_bounded(weapon_codes(codes, pattern), BROADCAST_ROW_LIMIT, "the weapon code list")
+    weapons = bounded.agg(F.collect_set("code").alias("__weapon_set"))
     weapons = F.broadcast(weapons.withColumn("__k", F.lit(0)))
     rows = df.withColumn("__k", F.lit(0)).join(weapons, "__k")
     toks = F.coalesce(mo_tokens("mocodes"), F.array().cast("array<string>"))
@@ -122,10 +123,7 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     inside the JVM, comparing the haversine term ``h`` and converting only the two winners
     to kilometres. No report is ever paired with stations as rows.
     """
-    n = stations.limit(STATION_LIMIT + 1).count()
-    if n > STATION_LIMIT:
-        raise ValueError(f"station list has more than {STATION_LIMIT} rows; partition it spatially first")
-    station_array = stations.agg(
+    station_array = require_bounded(stations, STATION_LIMIT, "the station list").agg(
         F.collect_list(F.struct("objectid", "prec", "division", "y", "x")).alias("stations")
     ).withColumn("__k", F.lit(0))
     reports = spread(crimes.where(located(F.col("lat"), F.col("lon")))).select(
