@@ -233,3 +233,21 @@ def test_raw_files_ingest_unchanged(spark, odd):
     st = spark.read.parquet(f"{root}/parquet/police_stations.parquet")
     assert dict(st.dtypes)["prec"] == "int" and st.count() == counts["police_stations"]
     assert counts["mo_codes"] == spark.read.parquet(f"{odd}/mo_code_lines.parquet").count()
+
+
+def test_csv_quoting_and_type_inference(spark):
+    from blotter.sources import files as fs
+    from blotter.sources.csv import read_csv_inferred
+
+    root = fresh(spark, "csv")
+    # a small file made up for the test: a header with a trailing space, a quoted field
+    # holding doubled quotes and a comma, and a code with a leading zero
+    text = 'id,AREA ,txt,codes\n1,01,"say ""hi"", ok",0344\n2,02,plain,0100\n'
+    fs.write_text(spark, f"{root}/in.csv", text)
+    quoted = read_csv_inferred(spark, f"{root}/in.csv", quote_doubling=True)
+    assert quoted.columns == ["id", "AREA ", "txt", "codes"]
+    rows = quoted.orderBy("id").collect()
+    assert rows[0].txt == 'say "hi", ok'
+    assert [r.codes for r in rows] == [344, 100]
+    plain = read_csv_inferred(spark, f"{root}/in.csv").orderBy("id").collect()
+    assert plain[0].txt != 'say "hi", ok'
