@@ -30,7 +30,7 @@ def mo_tokens(c: Column | str) -> Column:
 
     NULL gives NULL (no tokens when exploded).
     """
-    return F.filter(F.split(_col(c), r"\s+"), lambda t: t != "")
+    return F.array_remove(F.split(_col(c), r"\s+"), "")
 
 
 def mo_pieces(c: Column | str) -> Column:
