@@ -251,3 +251,25 @@ def test_csv_quoting_and_type_inference(spark):
     assert [r.codes for r in rows] == [344, 100]
     plain = read_csv_inferred(spark, f"{root}/in.csv").orderBy("id").collect()
     assert plain[0].txt != 'say "hi", ok'
+
+
+def test_kmeans_assigns_every_point_to_its_nearest_centre(spark, sf01):
+    from blotter.functions.geo import located
+
+    clusters = models.hotspot_kmeans(spark, sf01).collect()
+    pts = read_crimes(spark, sf01, False).where(located(F.col("lat"), F.col("lon")))
+    assert len(clusters) == models.HOTSPOTS
+    assert sum(c.reports for c in clusters) == pts.count()
+    centres = F.array(*[F.struct(F.lit(c.center_lat).alias("y"), F.lit(c.center_lon).alias("x"),
+                                 F.lit(c.hotspot).alias("h")) for c in clusters])
+    dist = F.transform(centres, lambda c: F.struct(
+        (F.pow(F.col("lat") - c["y"], 2) + F.pow(F.col("lon") - c["x"], 2)).alias("d"), c["h"].alias("h")))
+    nearest = pts.select(F.array_min(dist)["h"].alias("hotspot")).groupBy("hotspot").count().collect()
+    assert {r.hotspot: r["count"] for r in nearest} == {c.hotspot: c.reports for c in clusters}
+
+
+def test_schema_check_compares_every_position(spark, odd):
+    rows = quality.extract_schema_check(spark, odd).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 25))
+    assert all(r.matches for r in rows)
+    assert rows[0].first_name == "dr_no" and rows[0].first_type == "bigint"
