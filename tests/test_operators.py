@@ -52,3 +52,13 @@ def test_positional_union_refuses_drifted_schemas(spark):
     except ValueError:
         pass
     assert union_by_position(a, a).count() == 2
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from blotter.operators.parallel import spread
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
