@@ -17,6 +17,26 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for file splits and shuffle partitions; sorts and aggregations of a
+# partition this size fit in a few GB of executor memory before spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for ``input_bytes`` of input: splits and shuffle partitions of about
+    ``target_bytes``. Adaptive execution starts from that many shuffle partitions and
+    coalesces the small ones, and splits skewed join partitions above four times the target.
+    """
+    partitions = max(200, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "blotter", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
