@@ -17,23 +17,26 @@ RECOMMENDED_CONF = {
 }
 
 
-# Target bytes per task for file splits and shuffle partitions; sorts and aggregations of a
-# partition this size fit in a few GB of executor memory before spilling.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Bytes per file split, and bounds on the initial shuffle partition count. Shuffles carry
+# pruned and partially aggregated rows, far fewer bytes than the input, and every map task
+# writes one block per shuffle partition, so the reduce side is sized from a quarter of the
+# input and capped instead of growing with it.
+SPLIT_BYTES = 512 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 
-def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
-    """Settings sized for ``input_bytes`` of input: splits and shuffle partitions of about
-    ``target_bytes``. Adaptive execution starts from that many shuffle partitions and
-    coalesces the small ones, and splits skewed join partitions above four times the target.
-    """
-    partitions = max(200, -(-input_bytes // target_bytes))
+def scale_conf(input_bytes: int, split_bytes: int = SPLIT_BYTES) -> dict[str, str]:
+    """Settings sized for ``input_bytes`` of input: file splits of ``split_bytes`` and an
+    initial shuffle partition count that adaptive execution coalesces towards
+    ``split_bytes`` per partition; join partitions above four times that are split."""
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, input_bytes // (4 * split_bytes)))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * split_bytes),
     }
 
 

@@ -69,4 +69,5 @@ def test_scale_settings_grow_with_the_input():
 
     small, big = scale_conf(10 * 2**20), scale_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big["spark.sql.shuffle.partitions"] == "20000"
+    assert int(scale_conf(20 * 2**40)["spark.sql.shuffle.partitions"]) == 20 * 2**40 // (4 * 512 * 2**20)
