@@ -21,6 +21,8 @@ LATE_REPORT_DAYS = 30
 ANOMALY_HISTORY_MONTHS = 12
 ANOMALY_Z = 3.0
 ANOMALY_MIN_MEAN = 5.0
+# Decimals kept on reported standard deviations and scores.
+STAT_DECIMALS = 6
 
 
 def monthly_counts(crimes: DataFrame) -> DataFrame:
@@ -121,7 +123,9 @@ def monthly_anomalies(crimes: DataFrame, history: int = ANOMALY_HISTORY_MONTHS,
         .withColumn("z_score", (F.col("reports") - F.col("trailing_mean")) / F.col("trailing_sd"))
     )
     return scored.where(F.abs("z_score") >= threshold).select(
-        "area", "month", "reports", "trailing_mean", "trailing_sd", "z_score"
+        "area", "month", "reports", "trailing_mean",
+        F.round("trailing_sd", STAT_DECIMALS).alias("trailing_sd"),
+        F.round("z_score", STAT_DECIMALS).alias("z_score"),
     )
 
 
@@ -226,6 +230,7 @@ d AS (SELECT g.area, g.month, CAST(coalesce(m.reports, 0) AS BIGINT) AS reports
 s AS (SELECT *, avg(reports) OVER w AS trailing_mean, stddev_samp(reports) OVER w AS trailing_sd,
              count(reports) OVER w AS n
       FROM d WINDOW w AS (PARTITION BY area ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
-SELECT area, month, reports, trailing_mean, trailing_sd, (reports - trailing_mean) / trailing_sd AS z_score
+SELECT area, month, reports, trailing_mean, round(trailing_sd, 6) AS trailing_sd,
+       round((reports - trailing_mean) / trailing_sd, 6) AS z_score
 FROM s WHERE n = 12 AND trailing_sd > 0 AND trailing_mean >= 5 AND abs((reports - trailing_mean) / trailing_sd) >= 3
 """
