@@ -40,16 +40,14 @@ def weapon_codes(codes: DataFrame, pattern: str = WEAPON_PATTERN) -> DataFrame:
 def with_weapon_hits(df: DataFrame, codes: DataFrame, pattern: str = WEAPON_PATTERN,
                      out: str = "weapon_codes") -> DataFrame:
     """Adds ``out``: the distinct MO tokens of each row (split at runs of white space) that
-    are weapon codes, in ascending order (empty when none). The weapon code set is gathered
-    into one array row (size-checked) and joined on a constant key, so matching is an array
-    intersection inside the JVM; works on batch and streaming inputs alike."""
+    are weapon codes, in ascending order (empty when none). The weapon code set (size-
+    checked) is gathered into one array by a scalar subquery that runs once, so each row is
+    matched by an array intersection inside the JVM, with no join."""
     bounded = require_bounded(weapon_codes(codes, pattern), BROADCAST_ROW_LIMIT, "the weapon code list")
-    weapons = bounded.agg(F.collect_set("code").alias("__weapon_set"))
-    weapons = F.broadcast(weapons.withColumn("__k", F.lit(0)))
-    rows = df.withColumn("__k", F.lit(0)).join(weapons, "__k")
+    weapon_set = bounded.agg(F.collect_set("code")).scalar()
     toks = F.coalesce(mo_tokens("mocodes"), F.array().cast("array<string>"))
-    hits = F.array_sort(F.array_intersect(toks, F.coalesce(F.col("__weapon_set"), F.array().cast("array<string>"))))
-    return rows.withColumn(out, hits).drop("__k", "__weapon_set")
+    hits = F.sort_array(F.array_intersect(toks, F.coalesce(weapon_set, F.array().cast("array<string>"))))
+    return df.withColumn(out, hits)
 
 
 def weapon_agreement(crimes: DataFrame, codes: DataFrame) -> DataFrame:
@@ -118,40 +116,40 @@ def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     """Per located report: the nearest station row (ties to the smallest objectid) and the
     distance to the nearest station of the report's own area (NULL when it has none).
 
-    The station list (size-checked) is gathered into one array row on the executors and
-    broadcast to every report; each report scans that array with higher-order functions
-    inside the JVM, comparing the haversine term ``h`` and converting only the two winners
-    to kilometres. No report is ever paired with stations as rows.
+    The station list (size-checked) is gathered into one array by a scalar subquery that
+    runs once; each report scans that array with higher-order functions inside the JVM,
+    comparing the haversine term ``h`` and converting only the two winners to kilometres.
+    There is no join: no report is ever paired with stations as rows.
     """
     station_array = require_bounded(stations, STATION_LIMIT, "the station list").agg(
-        F.collect_list(F.struct("objectid", "prec", "division", "y", "x")).alias("stations")
-    ).withColumn("__k", F.lit(0))
+        F.collect_list(F.struct("objectid", "prec", "division", "y", "x"))
+    ).scalar()
     reports = spread(crimes.where(located(F.col("lat"), F.col("lon")))).select(
-        "dr_no", "loaded_at", "area", "lat", "lon", F.lit(0).alias("__k")
+        "dr_no", "loaded_at", "area", "lat", "lon", station_array.alias("stations")
     )
-    j = reports.join(F.broadcast(station_array), "__k")
-    scored = j.withColumn(
-        "scored",
-        F.transform(
-            "stations",
-            lambda s: F.struct(
-                haversine_h(F.col("lat"), F.col("lon"), s["y"], s["x"]).alias("h"),
-                s["objectid"].alias("objectid"),
-                s["prec"].alias("prec"),
-                s["division"].alias("division"),
-            ),
-        ),
-    )
-    nearest = F.array_min("scored")
-    own_h = F.array_min(
-        F.transform(F.filter("scored", lambda s: s["prec"] == F.col("area")), lambda s: s["h"])
+
+    def h_to(s):
+        return haversine_h(F.col("lat"), F.col("lon"), s["y"], s["x"])
+
+    best = reports.select(
+        "dr_no", "loaded_at", "area",
+        F.array_min(
+            F.transform(
+                "stations",
+                lambda s: F.struct(h_to(s).alias("h"), s["objectid"].alias("objectid"),
+                                   s["prec"].alias("prec"), s["division"].alias("division")),
+            )
+        ).alias("nearest"),
+        F.array_min(
+            F.transform(F.filter("stations", lambda s: s["prec"] == F.col("area")), h_to)
+        ).alias("own_h"),
     )
-    return scored.select(
+    return best.select(
         "dr_no", "loaded_at", "area",
-        nearest["prec"].alias("nearest_prec"),
-        nearest["division"].alias("nearest_division"),
-        h_to_km(nearest["h"]).alias("nearest_km"),
-        h_to_km(own_h).alias("own_km"),
+        F.col("nearest.prec").alias("nearest_prec"),
+        F.col("nearest.division").alias("nearest_division"),
+        h_to_km(F.col("nearest.h")).alias("nearest_km"),
+        h_to_km(F.col("own_h")).alias("own_km"),
     )
 
 

@@ -34,3 +34,12 @@ def test_python_runs_only_in_the_rule_variant(spark, sf01):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf01):
     text = plan(places.repeat_locations_top10_by_area(spark, sf01))
     assert "WindowGroupLimit" in text
+
+
+def test_station_lookups_need_no_join(spark, sf01):
+    from blotter.plans import distance as d
+
+    for df in (d.nearest_station_per_incident(spark, sf01), d.weapon_mo_agreement(spark, sf01)):
+        p = plan(df)
+        assert "Subquery" in p
+        assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
