@@ -137,8 +137,9 @@ def failure_reasons(crimes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def validate(crimes: DataFrame, stations: DataFrame, out_dir: str) -> tuple[str, str]:
     """Writes passing rows to ``<out_dir>/outcome=clean`` and failing rows, with their
-    reasons, to ``<out_dir>/outcome=quarantine``, in a single scan of the input.
-    Returns the two folders."""
+    reasons, to ``<out_dir>/outcome=quarantine``, in a single scan of the input (one
+    partitioned write instead of two filtered passes). Source columns are written unchanged;
+    ``reasons`` is NULL on clean rows. Returns the two folders."""
     checked = failure_reasons(crimes, stations).withColumn(
         "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     ).withColumn("reasons", F.when(F.size("reasons") > 0, F.col("reasons")))
