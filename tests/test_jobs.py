@@ -273,3 +273,26 @@ def test_schema_check_compares_every_position(spark, odd):
     assert [r.position for r in rows] == list(range(1, 25))
     assert all(r.matches for r in rows)
     assert rows[0].first_name == "dr_no" and rows[0].first_type == "bigint"
+
+
+def test_exact_csv_round_trip_keeps_tricky_text(spark):
+    from blotter.sources.csv import EXACT_CSV_OPTIONS
+
+    root = fresh(spark, "csv-exact")
+    # rows made up for the test: quotes, commas, a line break, padding, empty vs NULL,
+    # codes with leading zeros and a timestamp with microseconds
+    rows = [
+        {"dr_no": 1, "mocodes": "0344  0100 ", "location": '  12 "A" ST, APT 4  ', "cross_street": "",
+         "area_name": "Peñasco\nFlats", "loaded_at": dt.datetime(2020, 1, 2, 3, 4, 5, 678901), "lat": 34.1},
+        {"dr_no": 2, "mocodes": None, "location": None, "cross_street": None, "area_name": " ",
+         "loaded_at": dt.datetime(2021, 6, 7, 8, 9, 10, 1), "lat": None},
+    ]
+    src = crimes(spark, rows)
+    path = f"{root}/in"
+    src.write.options(**EXACT_CSV_OPTIONS).csv(path)
+    got = ingest.ingest_crime_csv(spark, [("2010_2019", path)], f"{root}/out").drop("period")
+    assert rows_of_all(got) == rows_of_all(src)
+
+
+def rows_of_all(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
