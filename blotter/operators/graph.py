@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from blotter.session import shared_dir
 
-MAX_ROUNDS = 100
-
 
 def _ensure_checkpoint_dir(edges: DataFrame) -> None:
     """Points the context's checkpoint folder at the session's ``spark.checkpoint.dir`` when
@@ -24,10 +22,10 @@ def _ensure_checkpoint_dir(edges: DataFrame) -> None:
         sc.setCheckpointDir(shared_dir(edges.sparkSession))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component`` for every vertex on at least one edge; component is the
-    smallest vertex value of the connected group (in the vertices' own ordering)."""
+    smallest vertex value of the connected group (in the vertices' own ordering). Labels only
+    ever fall, so the rounds end by themselves."""
     _ensure_checkpoint_dir(edges)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).union(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
@@ -35,7 +33,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = both.groupBy(F.col("a").alias("vertex")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = both.join(labels, both["a"] == labels["vertex"]).select(
             F.col("b").alias("vertex"), F.col("label")
         )
@@ -45,10 +44,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             "vertex",
             F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
         ).checkpoint()
-        changed = hop.join(labels, ["vertex", "label"], "left_anti").limit(1).count()
+        changed = not hop.join(labels, ["vertex", "label"], "left_anti").isEmpty()
         labels = hop
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("vertex", F.col("label").alias("component"))
