@@ -14,7 +14,7 @@ corpus a dozen times, so it runs over positions that the text itself selects:
    least ``length`` bytes long. The long ones are repeated passages.
 3. What remains are strings of ``length`` bytes that, in some place, reach over the first or
    last anchor of a repeated passage. They are compared one by one, so the result is exact to
-   the byte.
+   the byte. Inside a repeated passage only its first document offers them for comparison.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from blotter.llm.storage import read, stored
 LENGTH = 400
 #: Anchors are chosen by hashes of GRAM bytes in windows of WINDOW positions, so that every
 #: string of 2 * (WINDOW + GRAM) + WINDOW bytes holds a whole phrase that its text decides.
-GRAM, WINDOW = 24, 64
+GRAM, WINDOW = 24, 96
 SHORTEST = 3 * WINDOW + 2 * GRAM
 
 
@@ -102,8 +102,7 @@ def _phrases(length: int):
                 hashes = gram_hashes(raw)
                 places = anchors(hashes)
                 parts.append(pd.DataFrame({
-                    "doc_id": doc_id, "place": np.arange(len(places) - 1, dtype=np.int32),
-                    "low": places[:-1].astype(np.int32), "high": (places[1:] + GRAM).astype(np.int32),
+                    "doc_id": doc_id, "low": places[:-1].astype(np.int32), "high": (places[1:] + GRAM).astype(np.int32),
                     "name": phrase_names(hashes, places).view(np.int64)}))
                 size += len(places)
                 if size > 200_000:
@@ -116,28 +115,27 @@ def _phrases(length: int):
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """The rows whose name occurs more than once, with the times it does. Counting combines on
-    the map side, and the join can split a frequent name over several tasks."""
-    return rows.join(rows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1"), "name")
+    """The rows whose name occurs more than once, with the times it does and the first document
+    that has it. Counting combines on the map side, and the join can split a frequent name over
+    several tasks."""
+    names = rows.groupBy("name").agg(F.count("*").alias("times"), F.min("doc_id").alias("first")).where("times > 1")
+    return rows.join(names, "name")
 
 
 def _doubled(phrases: DataFrame, length: int) -> DataFrame:
-    """Strings of the phrases from ``place`` to before ``until`` that are repeated and at least
-    ``length`` long. Each round doubles the phrases in a name."""
-    runs, step = phrases.withColumn("until", F.col("place") + 1), 1
+    """Strings of whole phrases that are repeated and at least ``length`` long. Each round
+    doubles the phrases in a name; the next string starts at the anchor where one ends."""
+    runs = phrases
     while True:
         short = runs.where(F.col("high") - F.col("low") < length)
         if short.isEmpty():
             return runs
-        following = runs.select("doc_id", (F.col("place") - step).alias("place"),
-                                F.col("high").alias("end"), F.col("until").alias("stop"),
+        following = runs.select("doc_id", F.col("low").alias("anchor"), F.col("high").alias("end"),
                                 F.col("name").alias("next"))
-        longer = short.join(following, ["doc_id", "place"]).select(
-            "doc_id", "place", F.col("stop").alias("until"), "low", F.col("end").alias("high"),
-            F.xxhash64("name", "next").alias("name"))
+        longer = short.withColumn("anchor", F.col("high") - GRAM).join(following, ["doc_id", "anchor"]).select(
+            "doc_id", "low", F.col("end").alias("high"), F.xxhash64("name", "next").alias("name"))
         done = runs.where(F.col("high") - F.col("low") >= length)
         runs = stored(_repeated(longer).unionByName(done), "suffix_dedup_runs")
-        step *= 2
 
 
 def _open_windows(length: int):
@@ -145,8 +143,8 @@ def _open_windows(length: int):
     settled, judged by the phrases that a string holds with all the text that decides them:
 
     - one of them is unique, and so is the string;
-    - one of them occurs as often as a repeated run around the string, so wherever the string
-      stands, it stands inside that run.
+    - a repeated run holds the string, and an earlier document has that run too, or one of the
+      phrases occurs just as often: then the string never stands outside the run.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +155,8 @@ def _open_windows(length: int):
                 edges = anchors(hashes)
                 count = len(raw) - length + 1
                 times = np.ones(max(0, len(edges) - 1), dtype=np.int64)
-                times[[p["place"] for p in row.phrases]] = [p["times"] for p in row.phrases]
+                known = np.array([(p["low"], p["times"]) for p in row.phrases], dtype=np.int64)
+                times[np.searchsorted(edges, known[:, 0])] = known[:, 1]
                 first, last = edges[1:] + WINDOW + GRAM - 1 - length, edges[:-1] - WINDOW + 1
                 settled = np.zeros(count + 1, dtype=np.int64)
 
@@ -168,14 +167,18 @@ def _open_windows(length: int):
                     np.add.at(settled, high[some], -1)
 
                 settle(first[times == 1], last[times == 1])
-                runs = np.array([(r["place"], r["until"], r["low"], r["high"], r["times"]) for r in (() if row.runs is None else row.runs)],
-                                dtype=np.int64).reshape(-1, 5)
+                runs = np.array([(r["low"], r["high"], r["times"], r["first"] < row.doc_id)
+                                 for r in (() if row.runs is None else row.runs)], dtype=np.int64).reshape(-1, 4)
+                later = runs[:, 3] == 1
+                settle(runs[later, 0], runs[later, 1] - length)
+                runs = runs[~later]
+                place, until = np.searchsorted(edges, runs[:, 0]), np.searchsorted(edges, runs[:, 1] - GRAM)
                 while len(runs):
-                    place = runs[:, 0]
-                    same = times[place] == runs[:, 4]
-                    settle(np.maximum(first[place], runs[:, 2])[same],
-                           np.minimum(last[place], runs[:, 3] - length)[same])
-                    runs = runs[place + 1 < runs[:, 1]] + np.array([1, 0, 0, 0, 0])
+                    same = times[place] == runs[:, 2]
+                    settle(np.maximum(first[place], runs[:, 0])[same],
+                           np.minimum(last[place], runs[:, 1] - length)[same])
+                    more = place + 1 < until
+                    runs, place, until = runs[more], place[more] + 1, until[more]
                 left = np.flatnonzero(np.cumsum(settled[:-1]) == 0)
                 if len(left):
                     yield pd.DataFrame({"doc_id": row.doc_id, "low": left.astype(np.int32),
@@ -194,11 +197,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < SHORTEST:
         raise ValueError(f"length must be at least {SHORTEST}")
     docs = docs.select("doc_id", "text")
-    phrases = stored(_repeated(docs.mapInPandas(
-        _phrases(length), "doc_id long, place int, low int, high int, name long")), "suffix_dedup_phrases")
+    every = stored(docs.mapInPandas(_phrases(length), "doc_id long, low int, high int, name long"),
+                   "suffix_dedup_anchored")
+    phrases = stored(_repeated(every), "suffix_dedup_phrases")
     runs = stored(_doubled(phrases, length), "suffix_dedup_covered")
-    known = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("place", "times")).alias("phrases")).join(
-        runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "until", "low", "high", "times")).alias("runs")),
+    known = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("low", "times")).alias("phrases")).join(
+        runs.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "times", "first")).alias("runs")),
         "doc_id", "left")
     windows = stored(docs.join(known, "doc_id").mapInPandas(
         _open_windows(length), "doc_id long, low int, name long"), "suffix_dedup_windows")
