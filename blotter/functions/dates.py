@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The published date format, and the same format as a pattern: two-digit month 01-12, day,
 # four-digit year, 12-hour clock hour 01-12, minutes and seconds 00-59, AM or PM.
 REPORT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-REPORT_DATE_SHAPE = r"^(0[1-9]|1[0-2])/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
+REPORT_DATE_SHAPE = r"^(0[1-9]|1[0-2])/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def _col(c: Column | str) -> Column:

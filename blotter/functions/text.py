@@ -60,6 +60,7 @@ def canonical_name(c: Column | str) -> Column:
 
 def parse_money(c: Column | str) -> Column:
     """Amount of a money text such as ``$54,321``: '$' and ',' removed, surrounding white
-    space ignored; anything that is then not a number (``-``, ``N/A``, ``250000+``) is NULL."""
+    space ignored; anything that is then not digits with at most one decimal point and a sign
+    (``-``, ``N/A``, ``250000+``, ``NaN``) is NULL."""
     cleaned = strip_white_space(F.translate(_col(c), "$,", ""))
-    return cleaned.try_cast("double")
+    return F.when(cleaned.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), cleaned.try_cast("double"))

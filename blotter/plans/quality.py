@@ -11,7 +11,7 @@ from blotter.functions.dates import report_date
 from blotter.functions.geo import located
 from blotter.functions.text import is_blank
 from blotter.operators.joins import small_side
-from blotter.operators.versions import latest_per_key, merge_latest, read_current
+from blotter.operators.versions import merge_latest, read_current
 from blotter.plans.common import DUCKDB_CRIMES, duckdb_report_date, with_occurrence
 from blotter.session import run_folder
 from blotter.sources.tables import (
@@ -21,6 +21,7 @@ from blotter.sources.tables import (
     read_extract,
     read_stations,
     schema_comparison,
+    union_by_position,
 )
 
 SCHEMA_CHECK_SCHEMA = T.StructType(
@@ -136,15 +137,14 @@ def failure_reasons(crimes: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def validate(crimes: DataFrame, stations: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Writes passing rows to ``<out_dir>/outcome=clean`` and failing rows, with their
-    reasons, to ``<out_dir>/outcome=quarantine``, in a single scan of the input (one
-    partitioned write instead of two filtered passes). Source columns are written unchanged;
-    ``reasons`` is NULL on clean rows. Returns the two folders."""
-    checked = failure_reasons(crimes, stations).withColumn(
-        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    ).withColumn("reasons", F.when(F.size("reasons") > 0, F.col("reasons")))
-    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+    """Writes passing rows, with the columns of ``crimes``, to ``<out_dir>/clean`` and failing
+    rows, with their reasons, to ``<out_dir>/quarantine``; either may be empty. Returns the two
+    folders."""
+    checked = failure_reasons(crimes, stations)
+    clean, quarantine = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    checked.where(F.size("reasons") == 0).select(*crimes.columns).write.parquet(clean)
+    checked.where(F.size("reasons") > 0).write.parquet(quarantine)
+    return clean, quarantine
 
 
 def write_by_year(crimes: DataFrame, out_dir: str) -> None:
@@ -162,14 +162,16 @@ def write_by_year(crimes: DataFrame, out_dir: str) -> None:
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
                       by: str = "area", fractions: dict | None = None) -> DataFrame:
-    """Bernoulli sample: each row is kept independently with its stratum's probability
-    (``fractions[value]``, else ``fraction``). Rows never move: each task samples its own
-    rows, and the same input and seed give the same sample."""
+    """Bernoulli sample of rows read straight from Parquet files: each row is kept independently
+    with its stratum's probability (``fractions[value]``, else ``fraction``). The draw is a hash
+    of the seed, the file's name and the row's place in it, so repeated rows are drawn apart and
+    the same files and seed give the same sample however Spark splits them."""
     p = F.lit(fraction)
     if fractions:
         m = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         p = F.coalesce(m[F.col(by)], p)
-    return df.where(F.rand(seed) < p)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.where(F.pmod(place, F.lit(2**40)) < p * 2**40)
 
 
 def age_quantiles(crimes: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -204,11 +206,6 @@ def latest_crime_reports(spark: SparkSession, data_dir: str, target: str | None
     return read_current(spark, target).select(*CRIME_COLUMNS, "period")
 
 
-def current_versions(crimes: DataFrame) -> DataFrame:
-    """The row with the greatest loaded_at per dr_no, computed directly (no target table)."""
-    return latest_per_key(crimes, prefer=("period",))
-
-
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_audit(read_crimes(spark, data_dir, False))
 
@@ -231,7 +228,9 @@ def partition_reports_by_year(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def sample_reports_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratified_sample(read_crimes(spark, data_dir))
+    first, second = (stratified_sample(read_extract(spark, data_dir, name)).withColumn("period", F.lit(period))
+                     for name, period in CRIME_EXTRACTS)
+    return union_by_position(first, second)
 
 
 def approx_age_quantiles_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:

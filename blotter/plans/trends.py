@@ -16,11 +16,9 @@ from blotter.sources.tables import PERIOD_FIRST_YEAR, read_crimes
 
 ROLLING_DAYS = 7
 LATE_REPORT_DAYS = 30
-# Months of history behind each anomaly score, the score that flags a month, and the
-# least mean monthly volume of that history for a month to be scored at all.
+# Months of history behind each anomaly score, and the score that flags a month.
 ANOMALY_HISTORY_MONTHS = 12
 ANOMALY_Z = 3.0
-ANOMALY_MIN_MEAN = 5.0
 # Decimals kept on reported standard deviations and scores.
 STAT_DECIMALS = 6
 
@@ -97,10 +95,9 @@ def late_reports(crimes: DataFrame) -> DataFrame:
 
 
 def monthly_anomalies(crimes: DataFrame, history: int = ANOMALY_HISTORY_MONTHS,
-                      threshold: float = ANOMALY_Z, min_mean: float = ANOMALY_MIN_MEAN) -> DataFrame:
+                      threshold: float = ANOMALY_Z) -> DataFrame:
     """Area-months whose report count lies ``threshold`` or more standard deviations from the
-    area's mean over the previous ``history`` calendar months. Months whose history averages
-    fewer than ``min_mean`` reports (sparse years of late reports) are not scored.
+    area's mean over the previous ``history`` calendar months, however few reports those hold.
 
     Months without reports count as 0: each area's months from its first to its last are
     generated with ``sequence`` and left-joined to the counts, so gaps are scored too. The
@@ -119,7 +116,7 @@ def monthly_anomalies(crimes: DataFrame, history: int = ANOMALY_HISTORY_MONTHS,
         dense.withColumn("trailing_mean", F.avg("reports").over(w))
         .withColumn("trailing_sd", F.stddev_samp("reports").over(w))
         .withColumn("n", F.count("reports").over(w))
-        .where((F.col("n") == history) & (F.col("trailing_sd") > 0) & (F.col("trailing_mean") >= min_mean))
+        .where((F.col("n") == history) & (F.col("trailing_sd") > 0))
         .withColumn("z_score", (F.col("reports") - F.col("trailing_mean")) / F.col("trailing_sd"))
     )
     return scored.where(F.abs("z_score") >= threshold).select(
@@ -232,5 +229,5 @@ s AS (SELECT *, avg(reports) OVER w AS trailing_mean, stddev_samp(reports) OVER
       FROM d WINDOW w AS (PARTITION BY area ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
 SELECT area, month, reports, trailing_mean, round(trailing_sd, 6) AS trailing_sd,
        round((reports - trailing_mean) / trailing_sd, 6) AS z_score
-FROM s WHERE n = 12 AND trailing_sd > 0 AND trailing_mean >= 5 AND abs((reports - trailing_mean) / trailing_sd) >= 3
+FROM s WHERE n = 12 AND trailing_sd > 0 AND abs((reports - trailing_mean) / trailing_sd) >= 3
 """

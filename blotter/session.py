@@ -17,20 +17,18 @@ RECOMMENDED_CONF = {
 }
 
 
-# Bytes per file split, and bounds on the initial shuffle partition count. Shuffles carry
-# pruned and partially aggregated rows, far fewer bytes than the input, and every map task
-# writes one block per shuffle partition, so the reduce side is sized from a quarter of the
-# input and capped instead of growing with it.
+# Bytes per file split, and the least initial shuffle partition count. Some jobs shuffle whole
+# rows, so the reduce side is sized for the whole input; adaptive execution merges partitions
+# where less is shuffled.
 SPLIT_BYTES = 512 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def scale_conf(input_bytes: int, split_bytes: int = SPLIT_BYTES) -> dict[str, str]:
     """Settings sized for ``input_bytes`` of input: file splits of ``split_bytes`` and an
     initial shuffle partition count that adaptive execution coalesces towards
     ``split_bytes`` per partition; join partitions above four times that are split."""
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, input_bytes // (4 * split_bytes)))
+    partitions = max(MIN_SHUFFLE_PARTITIONS, input_bytes // split_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -58,9 +58,40 @@ def test_equal_loaded_at_never_overwrites(spark):
 def test_merge_replays_a_batch_without_change(spark, sf001):
     target = fresh(spark, "replay")
     batch = read_crimes(spark, sf001)
-    a = merge_latest(spark, batch, target, batch_id=0)
-    b = merge_latest(spark, batch, target, batch_id=0)
-    assert a == b
+    merge_latest(spark, batch, target, batch_id=0)
+    before = read_current(spark, target)
+    merge_latest(spark, batch, target, batch_id=0)
+    after = read_current(spark, target)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_two_streams_feed_one_table(spark, sf001):
+    target, rows = fresh(spark, "two-streams"), read_crimes(spark, sf001)
+    even = F.col("dr_no") % 2 == 0
+    merge_latest(spark, rows.where(even), target, batch_id=0)
+    merge_latest(spark, rows.where(~even), target, batch_id=0)
+    assert read_current(spark, target).count() == rows.select("dr_no").distinct().count()
+
+
+def test_validation_without_failing_or_passing_rows(spark, odd):
+    crimes, stations = read_crimes(spark, odd), spark.read.parquet(f"{odd}/police_stations.parquet")
+    clean, bad = quality.validate(crimes, stations, fresh(spark, "validate-all"))
+    passing, failing = spark.read.parquet(clean), spark.read.parquet(bad).select(*crimes.columns)
+    assert passing.columns == crimes.columns
+    for rows, sizes in ((passing, (passing.count(), 0)), (failing, (0, failing.count()))):
+        folders = quality.validate(rows, stations, fresh(spark, "validate-part"))
+        assert tuple(spark.read.parquet(f).count() for f in folders) == sizes
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    first = quality.sample_reports_by_area(spark, sf001).collect()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        second = quality.sample_reports_by_area(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert first and sorted(map(str, first)) == sorted(map(str, second))
 
 
 def test_ingest_twice_gives_the_same_datasets(spark, sf001):
@@ -202,7 +233,7 @@ def test_forecast_beats_flat_baseline(spark, sf01):
 def test_closure_model_beats_crime_code_baseline(spark, sf01):
     scores = models.closure_prediction(spark, sf01)
     crimes_df = read_crimes(spark, sf01)
-    cur = latest_per_key(crimes_df.where(F.col("status_desc").isNotNull()), prefer=("period",))
+    cur = latest_per_key(crimes_df, prefer=("period",)).where(F.col("status_desc").isNotNull())
     lab = cur.withColumn("label", (~F.col("status_desc").isin(*OPEN_STATUSES)).cast("double")).withColumn(
         "fy", F.year(report_date("date_rptd")))
     train, test = lab.where("fy < 2024"), lab.where("fy >= 2024")

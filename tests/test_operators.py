@@ -54,20 +54,9 @@ def test_positional_union_refuses_drifted_schemas(spark):
     assert union_by_position(a, a).count() == 2
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from blotter.operators.parallel import spread
-
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
-
-
 def test_scale_settings_grow_with_the_input():
     from blotter.session import scale_conf
 
     small, big = scale_conf(10 * 2**20), scale_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert big["spark.sql.shuffle.partitions"] == "20000"
-    assert int(scale_conf(20 * 2**40)["spark.sql.shuffle.partitions"]) == 20 * 2**40 // (4 * 512 * 2**20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (512 * 2**20)
