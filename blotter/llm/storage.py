@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import run_folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -14,8 +16,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a fresh folder below ``spark.checkpoint.dir`` and reads it back: later
     steps start from files that every executor sees, so a lost executor costs only its own
-    unfinished tasks."""
+    unfinished tasks. The shuffle files behind ``df`` have then served and are freed at once."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
