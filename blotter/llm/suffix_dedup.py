@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import MULTIPLIER, _BYTES, stir
-from blotter.llm.storage import read, stored
+from blotter.llm.storage import discard, read, stored
 
 LENGTH = 400
 #: Anchors are chosen by hashes of GRAM bytes in windows of WINDOW positions, so that every
@@ -135,7 +135,9 @@ def _doubled(phrases: DataFrame, length: int) -> DataFrame:
         longer = short.withColumn("anchor", F.col("high") - GRAM).join(following, ["doc_id", "anchor"]).select(
             "doc_id", "low", F.col("end").alias("high"), F.xxhash64("name", "next").alias("name"))
         done = runs.where(F.col("high") - F.col("low") >= length)
-        runs = stored(_repeated(longer).unionByName(done), "suffix_dedup_runs")
+        last, runs = runs, stored(_repeated(longer).unionByName(done), "suffix_dedup_runs")
+        if last is not phrases:
+            discard(last)
 
 
 def _open_windows(length: int):
@@ -200,13 +202,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     every = stored(docs.mapInPandas(_phrases(length), "doc_id long, low int, high int, name long"),
                    "suffix_dedup_anchored")
     phrases = stored(_repeated(every), "suffix_dedup_phrases")
-    runs = stored(_doubled(phrases, length), "suffix_dedup_covered")
+    discard(every)
+    runs = _doubled(phrases, length)
     known = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("low", "times")).alias("phrases")).join(
         runs.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "times", "first")).alias("runs")),
         "doc_id", "left")
     windows = stored(docs.join(known, "doc_id").mapInPandas(
         _open_windows(length), "doc_id long, low int, name long"), "suffix_dedup_windows")
-    found = _repeated(windows).select("doc_id", "low", (F.col("low") + length).alias("high"))
+    twice = windows.groupBy("name").count().where("count > 1").select("name")
+    found = windows.join(twice, "name", "left_semi").select("doc_id", "low", (F.col("low") + length).alias("high"))
 
     @F.pandas_udf("array<struct<low:int,high:int>>")
     def merged(lows: pd.Series, highs: pd.Series) -> pd.Series:
@@ -219,9 +223,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append([{"low": int(a), "high": int(b)} for a, b in zip(low[new], ends, strict=True)])
         return pd.Series(out, dtype=object)
 
-    return runs.select("doc_id", "low", "high").union(found).groupBy("doc_id").agg(
+    spans = stored(runs.select("doc_id", "low", "high").union(found).groupBy("doc_id").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")).select(
-        "doc_id", merged("lows", "highs").alias("spans"))
+        "doc_id", merged("lows", "highs").alias("spans")), "suffix_dedup_spans")
+    discard(windows, phrases)
+    if runs is not phrases:
+        discard(runs)
+    return spans
 
 
 def _kept(text: str | None, spans) -> bytes:
