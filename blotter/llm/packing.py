@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
@@ -31,10 +32,22 @@ from blotter.llm.storage import read, stored
 
 WINDOW, SLACK, UNIT = 4096, 32, 16
 VOCABULARY, END = "word_bpe_49k.json", 2
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 _NUMBERED_AT_ONCE = 50_000
 
 
+_CLOSING_MARK = re.compile(r"(?<=[A-Za-z])([.,])(?=[ \n])")
+
+
+def words_of(text: str) -> list[str]:
+    """Pieces of ``text`` that the vocabulary encodes on their own, as few different ones as is
+    safe: a full stop or comma that closes a word is apart, and so is the case of plain ASCII,
+    which the vocabulary ignores except in its special tokens."""
+    if text.isascii() and "<|" not in text:
+        text = text.lower()
+    return _CLOSING_MARK.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,9 +56,9 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
 
 def token_ids(text: str | None, path: str) -> bytes:
     """Ids of ``text`` as little-endian unsigned 32-bit numbers. The vocabulary never joins
-    text across a blank, so each distinct word is encoded once and then remembered."""
+    text across a blank, so each different piece is encoded once and then remembered."""
     tokenizer, known = _tokenizer(path)
-    words = (text or "").replace("\n", " ").split(" ")
+    words = words_of(text or "")
     new = [word for word in set(words) if word not in known]
     if len(known) + len(new) > _REMEMBERED:
         known.clear()
