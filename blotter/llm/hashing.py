@@ -10,7 +10,7 @@ import numpy as np
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _STIR = np.uint64(0xBF58476D1CE4E5B9)
-_BYTES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
+BYTES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -47,7 +47,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     lengths = ends - starts
     letters = np.repeat(starts, lengths)
     places = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    terms = _BYTES[raw[letters + places]] * _powers(int(lengths.max()))[places]
+    terms = BYTES[raw[letters + places]] * _powers(int(lengths.max()))[places]
     sums = np.add.reduceat(terms, np.cumsum(lengths) - lengths)
     return stir(sums + lengths.astype(np.uint64))
 

@@ -3,61 +3,67 @@
 A byte goes if any string of ``length`` bytes that covers it starts at a second place too, in
 the same document or another. Documents are UTF-8 bytes and no match crosses their ends.
 
-Doubling sorts positions by the names of the strings that start there, joins each name with the
-one at the next offset and keeps what is still repeated. Done for every byte it would move the
-corpus a dozen times, so it runs over positions that the text itself selects:
-
-1. Anchors are the places where a hash of the next bytes is the smallest in some window.
-   Equal passages have equal anchors, except near their ends. A phrase runs from one anchor to
-   the next; phrases that occur once leave at once.
-2. Names of 1, 2, 4, ... phrases are compared across the corpus until they are unique or at
-   least ``length`` bytes long. The long ones are repeated passages.
-3. What remains are strings of ``length`` bytes that, in some place, reach over the first or
-   last anchor of a repeated passage. They are compared one by one, so the result is exact to
-   the byte. Inside a repeated passage only its first document offers them for comparison.
+Prefix doubling names the strings that start at each position, sorts the names, and goes on with
+longer strings where a name is repeated. Done for every byte it would move the corpus a dozen
+times, so positions are handled in ranges that the text itself lays out:
+
+1. Anchors are the places where a hash of the next bytes is the smallest in some string of
+   ``length`` bytes. Equal strings have equal anchors, so the ranges of starting positions around
+   an anchor line up wherever a passage recurs.
+2. For each range two names are compared across the corpus: that of its core, the bytes that all
+   strings starting in the range share, and that of its hull, all bytes they cover. A unique core
+   ends the search, and so does a repeated hull: the whole range is repeated.
+3. Ranges in between are divided. Their cores grow from about half of ``length`` to the full
+   length, where a range is one position and the answer exact to the byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.hashing import MULTIPLIER, _BYTES, stir
+from blotter.llm.hashing import BYTES, MULTIPLIER, stir
 from blotter.llm.storage import discard, read, stored
 
 LENGTH = 400
-#: Anchors are chosen by hashes of GRAM bytes in windows of WINDOW positions, so that every
-#: string of 2 * (WINDOW + GRAM) + WINDOW bytes holds a whole phrase that its text decides.
-GRAM, WINDOW = 24, 64
-SHORTEST = 3 * WINDOW + 2 * GRAM
+#: Bytes in the hash that chooses anchors, the least ``length``, and the positions per range
+#: after each division.
+GRAM, SHORTEST, WIDTHS = 17, 64, (16, 1)
+_CHUNK = 1 << 19
+_ITEM = "doc_id long, size int, place int, shift int, width int, core long, hull long"
 
 
-def _joined(hashes: np.ndarray, offset: int) -> np.ndarray:
-    """Hashes of strings that continue ``offset`` bytes later."""
-    if len(hashes) <= offset:
-        return hashes[:0]
-    return stir(hashes[:-offset] * MULTIPLIER + hashes[offset:])
+@cache
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
+    base = int(MULTIPLIER)
+    out = []
+    for factor in (base, pow(base, -1, 2**64)):
+        values = np.full(count, factor, dtype=np.uint64)
+        values[0] = 1
+        out.append(np.multiply.accumulate(values))
+    return out[0], out[1]
 
 
-def gram_hashes(raw: np.ndarray) -> np.ndarray:
-    """Hash of the GRAM bytes that start at each position."""
-    hashes = _BYTES[raw]
-    for offset in (1, 2, 4, 8, GRAM - 16):
-        hashes = _joined(hashes, offset)
-    return hashes
+class _Texts:
+    """Several texts end to end, with the hash of any string in them at hand."""
 
+    def __init__(self, texts: list[bytes]):
+        self.raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        self.ends = np.cumsum([len(text) for text in texts])
+        self.starts = np.concatenate(([0], self.ends[:-1]))
+        powers, self.inverse = _powers(1 << len(self.raw).bit_length())
+        self.sums = np.zeros(len(self.raw) + 1, dtype=np.uint64)
+        np.cumsum(BYTES[self.raw] * powers[: len(self.raw)], out=self.sums[1:])
 
-def string_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes that start at each position, from those of GRAM bytes."""
-    have = GRAM
-    while have < length:
-        step = min(have, length - have)
-        hashes, have = _joined(hashes, step), have + step
-    return hashes
+    def hashes(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (self.sums[high] - self.sums[low]) * self.inverse[low]
 
 
 def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -69,148 +75,126 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(hashes: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the smallest in some window of WINDOW positions."""
-    if len(hashes) < WINDOW:
-        return np.empty(0, dtype=np.int64)
-    least = _extreme(hashes, WINDOW, np.minimum)
-    around = np.concatenate((np.zeros(WINDOW - 1, np.uint64), least, np.zeros(WINDOW - 1, np.uint64)))
-    return np.flatnonzero(_extreme(around, WINDOW, np.maximum) == hashes)
-
-
-def phrase_names(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Hash of the text from each anchor up to and with the GRAM bytes at the next."""
-    start, gap = places[:-1], np.diff(places)
-    names = stir(gap.astype(np.uint64))
-    for offset in range(0, WINDOW + GRAM, GRAM):
-        names = stir(names * MULTIPLIER + hashes[start + np.minimum(offset, gap)])
-    return names
-
-
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
-
-
-def _phrases(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchored(texts: _Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and how far before them a range of strings starts that they were chosen in. The
+    strings around an anchor start in two ranges of equal width."""
+    width = (length - GRAM + 1) // 2
+    count = len(texts.raw) - GRAM + 1
+    grams = (texts.sums[GRAM:] - texts.sums[:-GRAM]) * texts.inverse[:count]
+    order = (stir(grams) >> np.uint64(32)).astype(np.uint32)
+    around = np.zeros(count + 4 * width, dtype=np.uint32)
+    least = around[2 * width - 1 :][: len(texts.raw) - length + 1]
+    least[:] = _extreme(order, 2 * width, np.minimum)
+    for end in texts.ends[:-1]:
+        least[max(0, end - length + 1) : end] = 0
+    most = _extreme(around, width, np.maximum)
+    near, far = np.flatnonzero(most[width:][:count] == order), np.flatnonzero(most[:count] == order)
+    return np.concatenate((near, far)), np.repeat([width - 1, 2 * width - 1], [len(near), len(far)])
+
+
+def _named(texts: _Texts, doc_ids: np.ndarray, which: np.ndarray, place: np.ndarray, shift: np.ndarray,
+           width: np.ndarray, length: int) -> pa.RecordBatch:
+    """Names of core and hull for ranges of ``width`` strings that start ``shift`` before an
+    anchor. What the ends of a text cut off a hull is part of its name, and so is the shift: one
+    string seen from two anchors isn't two strings."""
+    start, end = texts.starts[which], texts.ends[which]
+    first = place - shift
+    last = first + width - 1
+    inside = np.maximum(first, start) <= np.minimum(last, end - length)
+    which, place, shift, width, start, end, first, last = (
+        x[inside] for x in (which, place, shift, width, start, end, first, last))
+    low, high = np.maximum(first, start), np.minimum(last + length, end)
+    cut = ((low - first) << 42) + ((last + length - high) << 21)
+    core = stir(texts.hashes(last, first + length) + stir(shift.astype(np.uint64)))
+    hull = stir(texts.hashes(low, high) + stir((cut + shift).astype(np.uint64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_ids[which]), *(pa.array(x.astype(np.int32)) for x in (end - start, place - start, shift, width)),
+         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))],
+        ["doc_id", "size", "place", "shift", "width", "core", "hull"])
+
+
+def _chunks(sizes: list[int]) -> Iterator[slice]:
+    """Runs of texts with about _CHUNK bytes together."""
+    low = total = 0
+    for k, size in enumerate(sizes):
+        total += size
+        if total >= _CHUNK or k == len(sizes) - 1:
+            yield slice(low, k + 1)
+            low, total = k + 1, 0
+
+
+def _first_ranges(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                raw = _bytes(text)
-                if len(raw) < length:
-                    continue
-                hashes = gram_hashes(raw)
-                places = anchors(hashes)
-                parts.append(pd.DataFrame({
-                    "doc_id": doc_id, "low": places[:-1].astype(np.int32), "high": (places[1:] + GRAM).astype(np.int32),
-                    "name": phrase_names(hashes, places).view(np.int64)}))
-                size += len(places)
-                if size > 200_000:
-                    yield pd.concat(parts)
-                    parts, size = [], 0
-            if parts:
-                yield pd.concat(parts)
+            doc_ids, every = batch["doc_id"].to_numpy(zero_copy_only=False), batch["text"].to_pylist()
+            for part in _chunks([len(text) for text in every]):
+                texts = _Texts(every[part])
+                place, shift = _anchored(texts, length)
+                yield _named(texts, doc_ids[part], np.searchsorted(texts.ends, place, "right"), place, shift,
+                             np.full(len(place), (length - GRAM + 1) // 2), length)
 
     return run
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
-    """The rows whose name occurs more than once, with the times it does and the first document
-    that has it. Counting combines on the map side, and the join can split a frequent name over
-    several tasks."""
-    names = rows.groupBy("name").agg(F.count("*").alias("times"), F.min("doc_id").alias("first")).where("times > 1")
-    return rows.join(names, "name")
-
-
-def _doubled(phrases: DataFrame, length: int) -> DataFrame:
-    """Strings of whole phrases that are repeated and at least ``length`` long. Each round
-    doubles the phrases in a name; the next string starts at the anchor where one ends."""
-    runs = phrases
-    while True:
-        short = runs.where(F.col("high") - F.col("low") < length)
-        if short.isEmpty():
-            return runs
-        following = runs.select("doc_id", F.col("low").alias("anchor"), F.col("high").alias("end"),
-                                F.col("name").alias("next"))
-        longer = short.withColumn("anchor", F.col("high") - GRAM).join(following, ["doc_id", "anchor"]).select(
-            "doc_id", "low", F.col("end").alias("high"), F.xxhash64("name", "next").alias("name"))
-        done = runs.where(F.col("high") - F.col("low") >= length)
-        last, runs = runs, stored(_repeated(longer).unionByName(done), "suffix_dedup_runs")
-        if last is not phrases:
-            discard(last)
-
-
-def _open_windows(length: int):
-    """Hashes of the strings of ``length`` bytes that are still to be compared. Two kinds are
-    settled, judged by the phrases that a string holds with all the text that decides them:
-
-    - one of them is unique, and so is the string;
-    - a repeated run holds the string, and an earlier document has that run too, or one of the
-      phrases occurs just as often: then the string never stands outside the run.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _divided(length: int, step: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                raw = _bytes(row.text)
-                hashes = gram_hashes(raw)
-                edges = anchors(hashes)
-                count = len(raw) - length + 1
-                times = np.ones(max(0, len(edges) - 1), dtype=np.int64)
-                known = np.array([(p["low"], p["times"]) for p in row.phrases], dtype=np.int64)
-                times[np.searchsorted(edges, known[:, 0])] = known[:, 1]
-                first, last = edges[1:] + WINDOW + GRAM - 1 - length, edges[:-1] - WINDOW + 1
-                settled = np.zeros(count + 1, dtype=np.int64)
-
-                def settle(low: np.ndarray, high: np.ndarray, settled=settled, count=count) -> None:
-                    low, high = np.clip(low, 0, count), np.clip(high + 1, 0, count)
-                    some = low < high
-                    np.add.at(settled, low[some], 1)
-                    np.add.at(settled, high[some], -1)
-
-                settle(first[times == 1], last[times == 1])
-                runs = np.array([(r["low"], r["high"], r["times"], r["first"] < row.doc_id)
-                                 for r in (() if row.runs is None else row.runs)], dtype=np.int64).reshape(-1, 4)
-                later = runs[:, 3] == 1
-                settle(runs[later, 0], runs[later, 1] - length)
-                runs = runs[~later]
-                place, until = np.searchsorted(edges, runs[:, 0]), np.searchsorted(edges, runs[:, 1] - GRAM)
-                while len(runs):
-                    same = times[place] == runs[:, 2]
-                    settle(np.maximum(first[place], runs[:, 0])[same],
-                           np.minimum(last[place], runs[:, 1] - length)[same])
-                    more = place + 1 < until
-                    runs, place, until = runs[more], place[more] + 1, until[more]
-                left = np.flatnonzero(np.cumsum(settled[:-1]) == 0)
-                if len(left):
-                    yield pd.DataFrame({"doc_id": row.doc_id, "low": left.astype(np.int32),
-                                        "name": string_hashes(hashes, length)[left].view(np.int64)})
+            doc_ids, every = batch["doc_id"].to_numpy(zero_copy_only=False), batch["text"].to_pylist()
+            counts, ranges = batch["ranges"].value_lengths().to_numpy(), batch["ranges"].flatten()
+            place, shift, width = (ranges.field(k).to_numpy().astype(np.int64) for k in range(3))
+            edges = np.concatenate(([0], np.cumsum(counts)))
+            for part in _chunks([len(text) + 64 * int(n) for text, n in zip(every, counts, strict=True)]):
+                texts = _Texts(every[part])
+                mine = slice(edges[part.start], edges[part.stop])
+                which = np.repeat(np.arange(part.stop - part.start), counts[part])
+                times = -(-width[mine] // step)
+                moved = (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)) * step
+                yield _named(texts, doc_ids[part], np.repeat(which, times),
+                             np.repeat(place[mine] + texts.starts[which], times),
+                             np.repeat(shift[mine], times) - moved,
+                             np.minimum(step, np.repeat(width[mine], times) - moved), length)
 
     return run
 
 
+def _compared(ranges: DataFrame) -> DataFrame:
+    """Ranges with a repeated core: ``done`` if the hull is repeated too, ``open`` if the core
+    also stands in another hull. Of equal hulls only the first stays open, for the others to be
+    compared with. Names are counted on the map side, and joins can split a frequent one."""
+    cores = ranges.groupBy("core").agg(F.count("*").alias("times"), F.min("hull").alias("least"),
+                                       F.max("hull").alias("most")).where("times > 1")
+    twice = stored(ranges.join(cores.select("core", (F.col("least") < F.col("most")).alias("mixed")), "core"),
+                   "suffix_dedup_repeated")
+    mixed = twice.where("mixed")
+    here = F.struct("doc_id", "place")
+    hulls = mixed.groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first"))
+    columns = ["doc_id", "size", "place", "shift", "width"]
+    return twice.where("not mixed").select(*columns, F.lit(True).alias("done"), F.lit(False).alias("open")).union(
+        mixed.join(hulls, "hull").select(*columns, (F.col("times") > 1).alias("done"),
+                                         ((F.col("width") > 1) & (F.col("first") == here)).alias("open"))), twice
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id and spans, the byte ranges [low, high) to remove, in order and apart, of each
     document that has any.
 
     ``docs`` needs doc_id (unique) and text; other columns are ignored. NULL and texts shorter
-    than ``length`` bytes have none. ``length`` must be ``SHORTEST`` at least.
+    than ``length`` bytes have none. ``length`` must be even and ``SHORTEST`` at least.
     """
-    if length < SHORTEST:
-        raise ValueError(f"length must be at least {SHORTEST}")
-    docs = docs.select("doc_id", "text")
-    every = stored(docs.mapInPandas(_phrases(length), "doc_id long, low int, high int, name long"),
-                   "suffix_dedup_anchored")
-    phrases = stored(_repeated(every), "suffix_dedup_phrases")
-    discard(every)
-    runs = _doubled(phrases, length)
-    known = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("low", "times")).alias("phrases")).join(
-        runs.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "times", "first")).alias("runs")),
-        "doc_id", "left")
-    windows = stored(docs.join(known, "doc_id").mapInPandas(
-        _open_windows(length), "doc_id long, low int, name long"), "suffix_dedup_windows")
-    twice = windows.groupBy("name").count().where("count > 1").select("name")
-    found = windows.join(twice, "name", "left_semi").select("doc_id", "low", (F.col("low") + length).alias("high"))
+    if length < SHORTEST or length % 2:
+        raise ValueError(f"length must be even and at least {SHORTEST}")
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    ranges = stored(docs.mapInArrow(_first_ranges(length), _ITEM), "suffix_dedup_ranges")
+    found = []
+    for step in (*WIDTHS, None):
+        judged, repeated = _compared(ranges)
+        judged = stored(judged, "suffix_dedup_judged")
+        discard(ranges, repeated)
+        found.append(judged)
+        if step:
+            known = judged.where("open").groupBy("doc_id").agg(
+                F.collect_list(F.struct("place", "shift", "width")).alias("ranges"))
+            ranges = stored(docs.join(known, "doc_id").mapInArrow(_divided(length, step), _ITEM), "suffix_dedup_ranges")
 
     @F.pandas_udf("array<struct<low:int,high:int>>")
     def merged(lows: pd.Series, highs: pd.Series) -> pd.Series:
@@ -223,12 +207,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append([{"low": int(a), "high": int(b)} for a, b in zip(low[new], ends, strict=True)])
         return pd.Series(out, dtype=object)
 
-    spans = stored(runs.select("doc_id", "low", "high").union(found).groupBy("doc_id").agg(
+    first = F.col("place") - F.col("shift")
+    spans = stored(found[0].union(found[1]).union(found[2]).where("done").select(
+        "doc_id", F.greatest(first, F.lit(0)).alias("low"),
+        F.least(first + F.col("width") - 1 + length, "size").alias("high")).groupBy("doc_id").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")).select(
         "doc_id", merged("lows", "highs").alias("spans")), "suffix_dedup_spans")
-    discard(windows, phrases)
-    if runs is not phrases:
-        discard(runs)
+    discard(*found)
     return spans
 
 
