@@ -20,12 +20,12 @@ times, so positions are handled in ranges that the text itself lays out:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import BYTES, MULTIPLIER, stir
@@ -34,9 +34,9 @@ from blotter.llm.storage import discard, read, stored
 LENGTH = 400
 #: Bytes in the hash that chooses anchors, the least ``length``, and the positions per range
 #: after each division.
-GRAM, SHORTEST, WIDTHS = 17, 64, (16, 1)
+GRAM, SHORTEST, WIDTHS = 17, 64, (24, 1)
 _CHUNK = 1 << 19
-_ITEM = "doc_id long, size int, place int, shift int, width int, core long, hull long"
+_ITEM = "doc_id long, size int, place int, shift int, width int, core long, hull long, wanted boolean"
 
 
 @cache
@@ -93,10 +93,11 @@ def _anchored(texts: _Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _named(texts: _Texts, doc_ids: np.ndarray, which: np.ndarray, place: np.ndarray, shift: np.ndarray,
-           width: np.ndarray, length: int) -> pa.RecordBatch:
+           width: np.ndarray, length: int, missing: np.ndarray | None = None) -> pa.RecordBatch:
     """Names of core and hull for ranges of ``width`` strings that start ``shift`` before an
     anchor. What the ends of a text cut off a hull is part of its name, and so is the shift: one
-    string seen from two anchors isn't two strings."""
+    string seen from two anchors isn't two strings. A range is wanted if not all of its hull is
+    known to be repeated; ``missing`` counts the bytes before each place that aren't."""
     start, end = texts.starts[which], texts.ends[which]
     first = place - shift
     last = first + width - 1
@@ -109,8 +110,9 @@ def _named(texts: _Texts, doc_ids: np.ndarray, which: np.ndarray, place: np.ndar
     hull = stir(texts.hashes(low, high) + stir((cut + shift).astype(np.uint64)))
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_ids[which]), *(pa.array(x.astype(np.int32)) for x in (end - start, place - start, shift, width)),
-         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))],
-        ["doc_id", "size", "place", "shift", "width", "core", "hull"])
+         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64)),
+         pa.array(np.ones(len(low), bool) if missing is None else missing[high] > missing[low])],
+        ["doc_id", "size", "place", "shift", "width", "core", "hull", "wanted"])
 
 
 def _chunks(sizes: list[int]) -> Iterator[slice]:
@@ -141,37 +143,57 @@ def _divided(length: int, step: int):
         for batch in batches:
             doc_ids, every = batch["doc_id"].to_numpy(zero_copy_only=False), batch["text"].to_pylist()
             counts, ranges = batch["ranges"].value_lengths().to_numpy(), batch["ranges"].flatten()
-            place, shift, width = (ranges.field(k).to_numpy().astype(np.int64) for k in range(3))
+            columns = [ranges.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(5)]
             edges = np.concatenate(([0], np.cumsum(counts)))
             for part in _chunks([len(text) + 64 * int(n) for text, n in zip(every, counts, strict=True)]):
                 texts = _Texts(every[part])
-                mine = slice(edges[part.start], edges[part.stop])
                 which = np.repeat(np.arange(part.stop - part.start), counts[part])
-                times = -(-width[mine] // step)
+                place, shift, width, done, still = (x[edges[part.start] : edges[part.stop]] for x in columns)
+                place = place + texts.starts[which]
+                low = np.maximum(place - shift, texts.starts[which])[done == 1]
+                high = np.minimum(place - shift + width - 1 + length, texts.ends[which])[done == 1]
+                size = len(texts.raw) + 1
+                known = np.cumsum(np.bincount(low, minlength=size) - np.bincount(high, minlength=size))
+                missing = np.concatenate(([0], np.cumsum(known[:-1] == 0)))
+                which, place, shift, width = (x[still == 1] for x in (which, place, shift, width))
+                times = -(-width // step)
                 moved = (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)) * step
-                yield _named(texts, doc_ids[part], np.repeat(which, times),
-                             np.repeat(place[mine] + texts.starts[which], times),
-                             np.repeat(shift[mine], times) - moved,
-                             np.minimum(step, np.repeat(width[mine], times) - moved), length)
+                yield _named(texts, doc_ids[part], np.repeat(which, times), np.repeat(place, times),
+                             np.repeat(shift, times) - moved,
+                             np.minimum(step, np.repeat(width, times) - moved), length, missing)
 
     return run
 
 
+_RANGE = ["doc_id", "size", "place", "shift", "width"]
+
+
+def _settled(ranges: DataFrame) -> DataFrame:
+    return ranges.select(*_RANGE, F.lit(True).alias("done"), F.lit(False).alias("open"))
+
+
+def _repeated_cores(ranges: DataFrame, *more: Column) -> DataFrame:
+    """Cores that occur more than once and in some wanted range. Counting combines on the map
+    side, and the joins with the result can split a frequent core over several tasks."""
+    return ranges.groupBy("core").agg(F.count("*").alias("times"), F.max("wanted").alias("wanted"), *more).where(
+        "times > 1 and wanted").drop("times", "wanted")
+
+
 def _compared(ranges: DataFrame) -> DataFrame:
     """Ranges with a repeated core: ``done`` if the hull is repeated too, ``open`` if the core
     also stands in another hull. Of equal hulls only the first stays open, for the others to be
-    compared with. Names are counted on the map side, and joins can split a frequent one."""
-    cores = ranges.groupBy("core").agg(F.count("*").alias("times"), F.min("hull").alias("least"),
-                                       F.max("hull").alias("most")).where("times > 1")
-    twice = stored(ranges.join(cores.select("core", (F.col("least") < F.col("most")).alias("mixed")), "core"),
+    compared with."""
+    cores = _repeated_cores(ranges, (F.min("hull") < F.max("hull")).alias("mixed"))
+    twice = stored(ranges.join(cores, "core"),
                    "suffix_dedup_repeated")
-    mixed = twice.where("mixed")
     here = F.struct("doc_id", "place")
-    hulls = mixed.groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first"))
-    columns = ["doc_id", "size", "place", "shift", "width"]
-    return twice.where("not mixed").select(*columns, F.lit(True).alias("done"), F.lit(False).alias("open")).union(
-        mixed.join(hulls, "hull").select(*columns, (F.col("times") > 1).alias("done"),
-                                         ((F.col("width") > 1) & (F.col("first") == here)).alias("open"))), twice
+    hulls = twice.where("mixed").groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first"))
+    judged = stored(_settled(twice.where("not mixed")).union(
+        twice.where("mixed").join(hulls, "hull").select(
+            *_RANGE, (F.col("times") > 1).alias("done"), (F.col("first") == here).alias("open"))),
+        "suffix_dedup_judged")
+    discard(twice)
+    return judged
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -185,16 +207,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be even and at least {SHORTEST}")
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
     ranges = stored(docs.mapInArrow(_first_ranges(length), _ITEM), "suffix_dedup_ranges")
-    found = []
-    for step in (*WIDTHS, None):
-        judged, repeated = _compared(ranges)
-        judged = stored(judged, "suffix_dedup_judged")
-        discard(ranges, repeated)
-        found.append(judged)
-        if step:
-            known = judged.where("open").groupBy("doc_id").agg(
-                F.collect_list(F.struct("place", "shift", "width")).alias("ranges"))
-            ranges = stored(docs.join(known, "doc_id").mapInArrow(_divided(length, step), _ITEM), "suffix_dedup_ranges")
+    found = [_compared(ranges)]
+    discard(ranges)
+    for step in WIDTHS:
+        known = reduce(DataFrame.union, [*(f.withColumn("open", F.lit(False)) for f in found[:-1]), found[-1]])
+        known = known.groupBy("doc_id").agg(
+            F.collect_list(F.struct("place", "shift", "width", "done", "open")).alias("ranges"),
+            F.max("open").alias("open")).where("open").select("doc_id", "ranges")
+        ranges = docs.join(known, "doc_id").mapInArrow(_divided(length, step), _ITEM)
+        if step > 1:
+            ranges = stored(ranges, "suffix_dedup_ranges")
+            found.append(_compared(ranges))
+        else:  # one string each: core and hull are the same
+            ranges = stored(ranges.drop("hull"), "suffix_dedup_strings")
+            found.append(stored(_settled(ranges.where("wanted").join(_repeated_cores(ranges), "core")),
+                                "suffix_dedup_judged"))
+        discard(ranges)
 
     @F.pandas_udf("array<struct<low:int,high:int>>")
     def merged(lows: pd.Series, highs: pd.Series) -> pd.Series:
@@ -208,7 +236,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     first = F.col("place") - F.col("shift")
-    spans = stored(found[0].union(found[1]).union(found[2]).where("done").select(
+    spans = stored(reduce(DataFrame.union, found).where("done").select(
         "doc_id", F.greatest(first, F.lit(0)).alias("low"),
         F.least(first + F.col("width") - 1 + length, "size").alias("high")).groupBy("doc_id").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")).select(
