@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import report_date
 from blotter.functions.rules import OPEN_STATUSES
 from blotter.functions.text import collapse_spaces
-from blotter.operators.versions import latest_per_key, merge_latest, read_current
+from blotter.operators.versions import latest_per_key, merge_latest, publish_version, read_current
 from blotter.plans import ingest, models, mo_codes, places, quality
 from blotter.session import shared_dir
 from blotter.sources import files
@@ -73,6 +73,13 @@ def test_two_streams_feed_one_table(spark, sf001):
     assert read_current(spark, target).count() == rows.select("dr_no").distinct().count()
 
 
+def test_a_new_checkpoint_publishes_from_batch_zero_again(spark):
+    target = fresh(spark, "publish")
+    publish_version(spark, spark.range(3), target, batch_id=0)
+    publish_version(spark, spark.range(5), target, batch_id=0)
+    assert read_current(spark, target).count() == 5
+
+
 def test_validation_without_failing_or_passing_rows(spark, odd):
     crimes, stations = read_crimes(spark, odd), spark.read.parquet(f"{odd}/police_stations.parquet")
     clean, bad = quality.validate(crimes, stations, fresh(spark, "validate-all"))
