@@ -201,20 +201,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     document that has any.
 
     ``docs`` needs doc_id (unique) and text; other columns are ignored. NULL and texts shorter
-    than ``length`` bytes have none. ``length`` must be even and ``SHORTEST`` at least.
+    than ``length`` bytes have none, and documents without an id take no part. ``length`` must be even and ``SHORTEST`` at least.
     """
     if length < SHORTEST or length % 2:
         raise ValueError(f"length must be even and at least {SHORTEST}")
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    docs = docs.where("doc_id is not null").select(
+        "doc_id", F.col("text").cast("binary").alias("text"), F.octet_length("text").alias("size")).where(
+        F.col("size") >= length)
     ranges = stored(docs.mapInArrow(_first_ranges(length), _ITEM), "suffix_dedup_ranges")
     found = [_compared(ranges)]
     discard(ranges)
     for step in WIDTHS:
         known = reduce(DataFrame.union, [*(f.withColumn("open", F.lit(False)) for f in found[:-1]), found[-1]])
-        known = known.groupBy("doc_id").agg(
+        known = known.groupBy("doc_id", "size").agg(
             F.collect_list(F.struct("place", "shift", "width", "done", "open")).alias("ranges"),
-            F.max("open").alias("open")).where("open").select("doc_id", "ranges")
-        ranges = docs.join(known, "doc_id").mapInArrow(_divided(length, step), _ITEM)
+            F.max("open").alias("open")).where("open").select("doc_id", "size", "ranges")
+        ranges = docs.join(known, ["doc_id", "size"]).mapInArrow(_divided(length, step), _ITEM)
         if step > 1:
             ranges = stored(ranges, "suffix_dedup_ranges")
             found.append(_compared(ranges))

@@ -100,6 +100,12 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert all(r.n_chars == len(r.text or "") for r in got.values())
 
 
+def test_documents_without_an_id_stay_whole(spark):
+    passage = " ".join(str(k * k) for k in range(200))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (None, passage)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in suffix_dedup.remove_repeats(docs).collect()} == {1: "", 2: "", None: passage}
+
+
 def test_short_lengths_are_refused(spark):
     with pytest.raises(ValueError):
         suffix_dedup.repeated_spans(_table(spark, {1: "a"}), suffix_dedup.SHORTEST - 1)
