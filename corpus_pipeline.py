@@ -17,6 +17,10 @@ from blotter.llm.quality import keep_good
 from blotter.llm.storage import read, stored
 from blotter.llm.suffix_dedup import remove_repeats
 
+#: Bytes from which a repeated passage is removed. Passages of over 50 words are to go, and in good
+#: documents only about 5 in a million stretches of 51 words are shorter.
+PASSAGE = 240
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return keep_good(docs, read(spark, data_dir, "labels"))
@@ -27,7 +31,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return remove_repeats(docs)
+    return remove_repeats(docs, PASSAGE)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

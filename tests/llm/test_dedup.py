@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import near_dedup, suffix_dedup
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, rep string, name string"
@@ -106,6 +107,20 @@ def test_documents_without_an_id_stay_whole(spark):
     assert {r.doc_id: r.text for r in suffix_dedup.remove_repeats(docs).collect()} == {1: "", 2: "", None: passage}
 
 
+def test_the_corpus_loses_repeated_passages_of_51_words(spark):
+    draw = random.Random(8)
+
+    def words(n):  # five letters on average, as in English text
+        return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(3, 7))) for _ in range(n))
+
+    passage = words(51)
+    assert len(passage) < suffix_dedup.LENGTH
+    texts = {k: f"{words(80)} {passage} {words(80)}" for k in range(4)}
+    left = corpus_pipeline.without_repeated_passages(spark, _table(spark, texts), "").collect()
+    assert not any(passage in r.text for r in left)
+    assert {r.doc_id: r.text.encode() for r in left} == _covered(texts, corpus_pipeline.PASSAGE)
+
+
 def test_short_lengths_are_refused(spark):
     with pytest.raises(ValueError):
         suffix_dedup.repeated_spans(_table(spark, {1: "a"}), suffix_dedup.SHORTEST - 1)
