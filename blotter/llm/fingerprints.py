@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.hashing import MULTIPLIER, stir
 
-#: Characters of a k-mer, parts of a fingerprint and k-mers in each part. The parts choose
-#: among the POOL k-mers of the smallest hash, which similar texts have in common.
-LETTERS, PARTS, TUPLE, POOL = 8, 64, 2, 512
+#: Characters of a k-mer, parts of a fingerprint and k-mers in each part.
+LETTERS, PARTS, TUPLE = 8, 64, 2
 _DIGITS = 4
-_SEEDS = stir(np.arange(1, PARTS + 1, dtype=np.uint64) * MULTIPLIER)[:, None]
+#: Odd factors that put the k-mers, which are hashes already, in another order for each part.
+_FACTORS = (stir(np.arange(1, PARTS + 1, dtype=np.uint64) * MULTIPLIER) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
+#: Hashes held at once: as many parts as fit are worked off together.
+_BLOCK = 1 << 16
 
 
 def numbered_kmers(text: str) -> np.ndarray:
@@ -42,16 +44,27 @@ def numbered_kmers(text: str) -> np.ndarray:
     return stir(kmers)
 
 
+def _smallest(kmers: np.ndarray, size: int) -> np.ndarray:
+    """Places of the ``size`` k-mers that each part picks out of all, in text order."""
+    short = (kmers >> np.uint64(32)).astype(np.uint32)
+    chosen = np.empty((PARTS, size), dtype=np.int64)
+    step = max(1, _BLOCK // len(kmers))
+    for low in range(0, PARTS, step):
+        hashes = short * _FACTORS[low : low + step]
+        rows = np.arange(len(hashes))
+        for k in range(size):
+            chosen[low : low + step, k] = least = hashes.argmin(axis=1)
+            hashes[rows, least] = np.iinfo(np.uint32).max
+    return np.sort(chosen, axis=1)
+
+
 def fingerprint(text: str | None) -> str:
     """PARTS groups of hexadecimal digits; the empty string for an empty or NULL text."""
     if not text:
         return ""
     kmers = numbered_kmers(text)
-    if len(kmers) > POOL:
-        kmers = kmers[kmers <= np.partition(kmers, POOL - 1)[POOL - 1]]
     size = min(TUPLE, len(kmers))
-    hashes = stir(kmers[None, :] ^ _SEEDS)
-    chosen = np.sort(np.argpartition(hashes, size - 1, axis=1)[:, :size], axis=1)
+    chosen = _smallest(kmers, size)
     parts = np.zeros(PARTS, dtype=np.uint64)
     for k in range(size):
         parts = stir(parts * MULTIPLIER + kmers[chosen[:, k]] + np.uint64(1))
