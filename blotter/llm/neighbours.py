@@ -4,7 +4,8 @@ Vectors are lifted to the unit sphere so that a larger inner product is a smalle
 Each table cuts the sphere into buckets by Gaussian projections. The difference of a query and
 its neighbour at distance r projects to a normal value of deviation r, which gives the chance
 that the neighbour lies in a bucket. A query visits buckets from the likeliest on until the
-chances add up to its target, and compares exactly with all members.
+chances add up to its target, and compares exactly with all members. Queries that meet fewer
+than ``k`` vectors in their buckets are compared with all there are.
 
 Buckets are compared in blocks: members and queries of a bucket are both split into parts of
 bounded size, and each pair of parts returns only the best ``k`` of every query.
@@ -119,6 +120,39 @@ def _hashing(rows: DataFrame, queries: DataFrame, k: int) -> Hashing | None:
                    random.uniform(-_WIDTH / 2, _WIDTH / 2, (TABLES, functions)), float(longest), reach)
 
 
+def _compared(members: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of each block for every query in it: ``probes`` and ``members`` meet where
+    table and bucket are equal."""
+    place = ["table", "bucket"]
+    sizes = members.groupBy(place).count().select(*place, F.ceil(F.col("count") / PART).alias("parts")).join(
+        probes.groupBy(place).count().select(*place, F.ceil(F.col("count") / PART).alias("query_parts")), place)
+    sizes = stored(sizes, "neighbours_buckets")
+
+    def part(count: str):
+        return F.pmod(F.xxhash64("vec_id"), F.col(count))
+
+    def each_part(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    key = [*place, "part", "query_part"]
+    left = probes.join(sizes, place).withColumn("query_part", part("query_parts")).withColumn("part", each_part("parts"))
+    right = members.join(sizes, place).withColumn("part", part("parts")).withColumn("query_part", each_part("query_parts"))
+
+    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if not len(some) or not len(others):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
+        return best(some, others, k)
+
+    return left.select(*key, "vec_id", "vector").groupBy(key).cogroup(
+        right.select(*key, "vec_id", "vector").groupBy(key)).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` nearest found to each vector of
     ``queries``, a part of ``vectors``; both need vec_id (unique) and embedding. Vectors that
@@ -126,7 +160,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     rows = stored(usable(vectors), "neighbours_vectors")
     asked = rows.join(queries.select("vec_id"), "vec_id", "left_semi")
     hashing = _hashing(rows, asked, k)
-    schema = "query_id long, vec_id long, score double"
     if hashing is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     each = 1 - (1 - FOUND) ** (1 / TABLES)
@@ -145,31 +178,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     columns = "vec_id long, vector array<double>, table int, bucket "
     members = rows.mapInPandas(placed, columns + "long")
     probes = asked.mapInPandas(probing, columns + "array<long>").withColumn("bucket", F.explode("bucket"))
-    place = ["table", "bucket"]
-    sizes = members.groupBy(place).count().select(*place, F.ceil(F.col("count") / PART).alias("parts")).join(
-        probes.groupBy(place).count().select(*place, F.ceil(F.col("count") / PART).alias("query_parts")), place)
-    sizes = stored(sizes, "neighbours_buckets")
-
-    def part(count: str):
-        return F.pmod(F.xxhash64("vec_id"), F.col(count))
-
-    def each_part(count: str):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    key = [*place, "part", "query_part"]
-    left = probes.join(sizes, place).withColumn("query_part", part("query_parts")).withColumn("part", each_part("parts"))
-    right = members.join(sizes, place).withColumn("part", part("parts")).withColumn("query_part", each_part("query_parts"))
-
-    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if not len(some) or not len(others):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        return best(some, others, k)
-
-    found = left.select(*key, "vec_id", "vector").groupBy(key).cogroup(
-        right.select(*key, "vec_id", "vector").groupBy(key)).applyInPandas(compare, schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    found = stored(_ranked(_compared(members, probes, k), k), "neighbours_found")
+    short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    short = stored(short, "neighbours_short")
+    if short.isEmpty():
+        return found
+    one = {"table": F.lit(0), "bucket": F.lit(0).cast("long")}
+    rest = _ranked(_compared(rows.withColumns(one), short.withColumns(one), k), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(rest)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

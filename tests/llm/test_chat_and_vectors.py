@@ -47,3 +47,28 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 600
     assert max(r.query_id for r in found) < 3000
     assert neighbours.nearest(vectors.where("vec_id >= 5000 AND vec_id < 5004"), asked, 10).isEmpty()
+
+
+def _found_and_wanted(spark, table, k):
+    """Neighbours found for every vector, and the exact ones."""
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = [[] for _ in table]
+    for r in neighbours.nearest(vectors, vectors, k).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    scores = table @ table.T
+    np.fill_diagonal(scores, -np.inf)
+    return found, [np.argsort(-row)[: min(k, len(table) - 1)].tolist() for row in scores]
+
+
+def test_a_small_table_gives_all_other_vectors(spark):
+    found, wanted = _found_and_wanted(spark, np.random.Generator(np.random.PCG64(1)).standard_normal((15, 8)), 20)
+    assert found == wanted
+
+
+def test_one_huge_vector_hides_no_others(spark):
+    table = np.random.Generator(np.random.PCG64(2)).standard_normal((400, 8))
+    table[7] *= 1e6
+    found, wanted = _found_and_wanted(spark, table, 10)
+    hits = [len(set(some) & set(exact)) for some, exact in zip(found, wanted, strict=True)]
+    assert all(len(some) == 10 for some in found)
+    assert min(hits) >= 9  # the huge one itself may be missed
