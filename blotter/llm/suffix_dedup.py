@@ -1,11 +1,11 @@
-"""Removal of long passages that occur more than once, by distributed prefix doubling.
+"""Removal of long passages that occur more than once, by hashing ranges around anchors.
 
 A byte goes if any string of ``length`` bytes that covers it starts at a second place too, in
 the same document or another. Documents are UTF-8 bytes and no match crosses their ends.
 
-Prefix doubling names the strings that start at each position, sorts the names, and goes on with
-longer strings where a name is repeated. Done for every byte it would move the corpus a dozen
-times, so positions are handled in ranges that the text itself lays out:
+This takes the place of prefix doubling, which ranks the strings that start at each position by
+sorting pairs of ranks, and would move the corpus a dozen times if done for every byte. Here nothing
+is sorted or ranked: hashes are grouped, for ranges of positions that the text itself lays out.
 
 1. Anchors are the places where a hash of the next bytes is the smallest in some string of
    ``length`` bytes. Equal strings have equal anchors, so the ranges of starting positions around
