@@ -194,9 +194,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def keep_first(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without those that a smaller id represents; columns as they came."""
-    kept = near_duplicates(docs, words, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without those that a smaller id represents; columns as they came. Documents
+    without an id take no part and stay."""
+    again = near_duplicates(docs.where("doc_id is not null"), words, percent).where("not kept").select("doc_id")
+    return docs.join(again, "doc_id", "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

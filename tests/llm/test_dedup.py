@@ -74,6 +74,12 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, v in _groups(texts, 5, 80).items() if v[2]}
 
 
+def test_near_duplicates_without_an_id_stay(spark):
+    rows = [(2, "one two"), (1, "one two"), (None, "one two"), (None, "one two"), (None, None)]
+    kept = near_dedup.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(rows[1:], "doc_id long, text string").collect()))
+
+
 def _covered(texts, length):
     seen = {}
     raw = {k: (t or "").encode() for k, t in texts.items()}
