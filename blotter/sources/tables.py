@@ -22,6 +22,7 @@ STATIONS = "police_stations"
 MO_CODE_LINES = "mo_code_lines"
 ZIP_CENSUS = "zip_census"
 ZIP_INCOME = "zip_income"
+ZIP_AREA = "zip_area"
 SOURCE_TABLES = (
     "crimes_2010_2019",
     "crimes_2020_2025",
@@ -64,6 +65,24 @@ CRIME_SCHEMA = T.StructType(
 CRIME_COLUMNS = tuple(f.name for f in CRIME_SCHEMA.fields)
 
 
+def _schema(**columns: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in columns.items():
+        schema.add(name, kind)
+    return schema
+
+
+# Declared schemas of all tables that are published as CSV files.
+CSV_SCHEMAS = {
+    **{name: CRIME_SCHEMA for name, _ in CRIME_EXTRACTS},
+    STATIONS: _schema(objectid="integer", division="string", location="string", prec="integer", x="double",
+                      y="double"),
+    ZIP_INCOME: _schema(zip_code="integer", community="string", estimated_median_income="string"),
+    ZIP_CENSUS: _schema(zip_code="integer", total_population="integer", median_age="double", total_males="integer",
+                        total_females="integer", total_households="integer", average_household_size="double"),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -133,3 +152,7 @@ def read_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ZIP_INCOME)
+
+
+def read_zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ZIP_AREA)

@@ -16,6 +16,7 @@ from blotter.operators.versions import latest_per_key, merge_latest, publish_ver
 from blotter.plans import ingest, models, mo_codes, places, quality
 from blotter.session import shared_dir
 from blotter.sources import files
+from blotter.sources.csv import read_table_csv
 from blotter.sources.tables import CRIME_COLUMNS, read_crimes
 from tests import duckdb_check
 from tests.util import crimes
@@ -273,6 +274,42 @@ def test_raw_files_ingest_unchanged(spark, odd):
     assert counts["mo_codes"] == spark.read.parquet(f"{odd}/mo_code_lines.parquet").count()
 
 
+def test_raw_files_are_split_and_give_control_totals(spark):
+    root = fresh(spark, "raw-totals")
+    # files made up for the test: quoted commas, doubled quotes, NULL beside the empty string,
+    # padding, a character beyond ASCII, and code lines that are empty or end in a return
+    income = ["zip_code,community,estimated_median_income", '90001,"A ""B"", C",""', '90002, é ,', ',"x","$5,0"']
+    files.write_text(spark, f"{root}/income.csv", "\n".join(income + ['90003,"padding to fill the file","$1"'] * 5000))
+    files.write_text(spark, f"{root}/codes.txt", "0100 Gun  shot \r\n\n0200\n 0300 x")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        got = ingest.raw_source_totals(spark, {"zip_income": f"{root}/income.csv"}, f"{root}/codes.txt", f"{root}/out")
+        written = spark.read.parquet(f"{root}/out/zip_income.parquet")
+        assert len(written.inputFiles()) > 2  # one per task
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows(got) == [
+        ("mo_codes", "code", "string", 4, 0, 8), ("mo_codes", "description", "string", 4, 2, 16),
+        ("zip_income", "community", "string", 5003, 0, 24 * 5000 + 12),
+        ("zip_income", "estimated_median_income", "string", 5003, 1, 2 * 5000 + 4),
+        ("zip_income", "zip_code", "int", 5003, 1, None)]
+    assert rows(written.where("community not like 'padding%'")) == rows(spark.createDataFrame(
+        [(90001, 'A "B", C', ""), (90002, " é ", None), (None, "x", "$5,0")], written.schema))
+    codes = spark.read.parquet(f"{root}/out/mo_codes.parquet")
+    assert rows(codes) == rows(spark.createDataFrame(
+        [("0100", "Gun  shot "), ("", None), ("0200", None), ("", "0300 x")], codes.schema))
+
+
+def test_a_line_break_inside_a_field_is_refused_unless_announced(spark):
+    root = fresh(spark, "csv-breaks")
+    # made up for the test
+    files.write_text(spark, f"{root}/income.csv", 'zip_code,community,estimated_median_income\n1,"a\nb","$1"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table_csv(spark, f"{root}/income.csv", "zip_income").collect()
+    assert read_table_csv(spark, f"{root}/income.csv", "zip_income", line_breaks=True).first().community == "a\nb"
+
+
 def test_csv_quoting_and_type_inference(spark):
     from blotter.sources import files as fs
     from blotter.sources.csv import read_csv_inferred
@@ -328,7 +365,7 @@ def test_exact_csv_round_trip_keeps_tricky_text(spark):
     src = crimes(spark, rows)
     path = f"{root}/in"
     src.write.options(**EXACT_CSV_OPTIONS).csv(path)
-    got = ingest.ingest_crime_csv(spark, [("2010_2019", path)], f"{root}/out").drop("period")
+    got = ingest.ingest_crime_csv(spark, [("2010_2019", path)], f"{root}/out", line_breaks=True).drop("period")
     assert rows_of_all(got) == rows_of_all(src)
 
 
