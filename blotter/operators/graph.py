@@ -11,22 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import shared_dir
-
-
-def _ensure_checkpoint_dir(edges: DataFrame) -> None:
-    """Points the context's checkpoint folder at the session's ``spark.checkpoint.dir`` when
-    the setting was given after start-up."""
-    sc = edges.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(edges.sparkSession))
+from blotter.session import use_shared_checkpoints
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component`` for every vertex on at least one edge; component is the
     smallest vertex value of the connected group (in the vertices' own ordering). Labels only
     ever fall, so the rounds end by themselves."""
-    _ensure_checkpoint_dir(edges)
+    use_shared_checkpoints(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).union(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).where(F.col("a") != F.col("b")).distinct().checkpoint()

@@ -7,12 +7,15 @@ only located reports with a code list reach the explode and the joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import h_to_km, haversine_h, haversine_km, located
+from blotter.functions.geo import h_to_km, haversine_km, located
 from blotter.functions.text import code_of_line, description_of_line, mo_pieces, mo_tokens
 from blotter.operators.joins import BROADCAST_ROW_LIMIT, require_bounded, small_side
+from blotter.operators.nearest import stored_sites_by_cell, with_nearest
 from blotter.plans.common import DUCKDB_CRIMES, dated, duckdb_report_date
 from blotter.sources.tables import read_crimes, read_mo_code_lines, read_stations
 
@@ -20,8 +23,6 @@ from blotter.sources.tables import read_crimes, read_mo_code_lines, read_station
 WEAPON_PATTERN = "gun|weapon"
 # Distance bands in km: (label, lower bound inclusive); each band ends at the next bound.
 DISTANCE_BANDS = (("0-1", 0.0), ("1-2", 1.0), ("2-5", 2.0), ("5+", 5.0))
-# Largest station list scanned per report by the nearest-station search.
-STATION_LIMIT = 10_000
 
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
@@ -113,45 +114,37 @@ def distance_band_counts(crimes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def nearest_stations(crimes: DataFrame, stations: DataFrame) -> DataFrame:
     """Per located report: the nearest station row (ties to the smallest objectid) and the
-    distance to the nearest station of the report's own area (NULL when it has none).
-
-    The station list (size-checked) is gathered into one array by a scalar subquery that
-    runs once; each report scans that array with higher-order functions inside the JVM,
-    comparing the haversine term ``h`` and converting only the two winners to kilometres.
-    There is no join: no report is ever paired with stations as rows.
-    """
-    station_array = require_bounded(stations, STATION_LIMIT, "the station list").agg(
-        F.collect_list(F.struct("objectid", "prec", "division", "y", "x"))
-    ).scalar()
-    reports = crimes.where(located(F.col("lat"), F.col("lon"))).select(
-        "dr_no", "loaded_at", "area", "lat", "lon", station_array.alias("stations")
-    )
-
-    def h_to(s):
-        return haversine_h(F.col("lat"), F.col("lon"), s["y"], s["x"])
-
-    best = reports.select(
-        "dr_no", "loaded_at", "area",
-        F.array_min(
-            F.transform(
-                "stations",
-                lambda s: F.struct(h_to(s).alias("h"), s["objectid"].alias("objectid"),
-                                   s["prec"].alias("prec"), s["division"].alias("division")),
-            )
-        ).alias("nearest"),
-        F.array_min(
-            F.transform(F.filter("stations", lambda s: s["prec"] == F.col("area")), h_to)
-        ).alias("own_h"),
-    )
-    return best.select(
+    distance to the nearest station of the report's own area (NULL when it has none)."""
+    reports = crimes.where(located(F.col("lat"), F.col("lon"))).select("dr_no", "loaded_at", "area", "lat", "lon")
+    sites = stations.select("objectid", "prec", "division", "y", "x")
+    own = sites.select("objectid", F.col("prec").alias("area"), "y", "x")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        all_cells, own_cells = pool.map(stored_sites_by_cell, [reports] * 2, [sites, own], [[], ["area"]])
+    found = with_nearest(reports, sites, "nearest", by_cell=all_cells)
+    found = with_nearest(found, own, "own", within=["area"], by_cell=own_cells)
+    return found.select(
         "dr_no", "loaded_at", "area",
         F.col("nearest.prec").alias("nearest_prec"),
         F.col("nearest.division").alias("nearest_division"),
         h_to_km(F.col("nearest.h")).alias("nearest_km"),
-        h_to_km(F.col("own_h")).alias("own_km"),
+        h_to_km(F.col("own.h")).alias("own_km"),
     )
 
 
+def station_workload(crimes: DataFrame, stations: DataFrame) -> DataFrame:
+    """``objectid, division, year, reports``: dated reports per station. A report belongs to one
+    station of its area: the nearest, or the one with the smallest objectid when its place is
+    unknown. Reports of areas without a station don't count."""
+    known = located(F.col("lat"), F.col("lon"))
+    reports = dated(crimes).select("area", "year", *[F.when(known, F.col(c)).alias(c) for c in ("lat", "lon")])
+    sites = stations.select("objectid", F.col("prec").alias("area"), "y", "x")
+    first = small_side(sites.groupBy("area").agg(F.min("objectid").alias("first_id")))
+    chosen = with_nearest(reports, sites, "own", within=["area"]).join(first, "area")
+    counts = chosen.groupBy(F.coalesce("own.objectid", "first_id").alias("objectid"), "year").agg(
+        F.count("*").alias("reports"))
+    return counts.join(stations, "objectid").select("objectid", "division", "year", "reports")
+
+
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_code_lines(read_mo_code_lines(spark, data_dir))
 
@@ -180,7 +173,11 @@ def nearest_station_per_incident(spark: SparkSession, data_dir: str) -> DataFram
     return nearest_stations(read_crimes(spark, data_dir, False), read_stations(spark, data_dir))
 
 
-def _duck_haversine(lat1, lon1, lat2, lon2):
+def station_workload_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_workload(read_crimes(spark, data_dir, False), read_stations(spark, data_dir))
+
+
+def duckdb_haversine(lat1, lon1, lat2, lon2):
     h = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * "
          f"cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
     hc = f"(CASE WHEN {h} > 1 THEN 1.0 ELSE {h} END)"
@@ -190,7 +187,7 @@ def _duck_haversine(lat1, lon1, lat2, lon2):
 _CODES_SQL = """(SELECT CASE WHEN strpos(value, ' ') > 0 THEN value[1:strpos(value, ' ') - 1] ELSE value END AS code,
                         CASE WHEN strpos(value, ' ') > 0 THEN value[strpos(value, ' ') + 1:] END AS description
                  FROM mo_code_lines)"""
-_DIST = _duck_haversine("c.lat", "c.lon", "s.y", "s.x")
+_DIST = duckdb_haversine("c.lat", "c.lon", "s.y", "s.x")
 _LOCATED = "c.lat IS NOT NULL AND c.lon IS NOT NULL AND c.lat <> 0 AND c.lon <> 0"
 
 WEAPON_DISTANCE_BY_DIVISION_SQL = f"""
@@ -233,6 +230,15 @@ n AS (SELECT rid, arg_min(prec, (km, objectid)) AS nearest_prec,
 SELECT dr_no, loaded_at, area, nearest_prec, nearest_division, nearest_km, own_km FROM n
 """
 
+STATION_WORKLOAD_BY_YEAR_SQL = f"""
+WITH c AS (SELECT row_number() OVER () AS rid, area, lat, lon,
+                  CAST(year({duckdb_report_date('date_occ')}) AS INTEGER) AS year FROM {DUCKDB_CRIMES} c),
+n AS (SELECT rid, any_value(c.year) AS year,
+             arg_min(s.objectid, (CASE WHEN {_LOCATED} THEN {_DIST} ELSE 0 END, s.objectid)) AS objectid
+      FROM c JOIN police_stations s ON s.prec = c.area WHERE c.year IS NOT NULL GROUP BY rid)
+SELECT objectid, division, year, count(*) AS reports FROM n JOIN police_stations USING (objectid) GROUP BY ALL
+"""
+
 WEAPON_MO_AGREEMENT_SQL = f"""
 WITH w AS (SELECT DISTINCT code FROM {_CODES_SQL} WHERE regexp_matches(lower(description), 'gun|weapon')),
 r AS (SELECT row_number() OVER () AS rid, weapon_used_cd,

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import parse_money
+from blotter.operators.joins import small_side
 from blotter.operators.ranking import top_k_with_ties
-from blotter.sources.tables import read_census, read_income
+from blotter.plans.common import DUCKDB_CRIMES, dated, duckdb_report_date
+from blotter.sources.tables import read_census, read_crimes, read_income, read_zip_areas
 
 TOP_ZIPS = 10
 
@@ -76,6 +78,38 @@ def zips_on_one_side(census: DataFrame, income: DataFrame) -> DataFrame:
     )
 
 
+def area_residents(zip_areas: DataFrame, census: DataFrame, income: DataFrame) -> DataFrame:
+    """``area, residents, income_per_person``: the figures of each ZIP shared out over the areas it
+    reaches into by ``resident_share``. A ZIP listed more than once in a source counts once, with
+    its greatest known figures; income counts where population, income and households are known.
+    """
+    people = census.groupBy("zip_code").agg(F.max("total_population").alias("people"),
+                                            F.max("total_households").alias("households"))
+    earned = income.groupBy("zip_code").agg(F.max(parse_money("estimated_median_income")).alias("median_income"))
+    rows = zip_areas.join(people, "zip_code", "left").join(earned, "zip_code", "left")
+    share = F.col("resident_share")
+    total = F.when(F.col("people") > 0, F.col("median_income") * F.col("households") * share)
+    counted = F.when(total.isNotNull(), F.col("people") * share)
+    return rows.groupBy("area").agg(
+        F.sum(F.coalesce("people", F.lit(0)) * share).alias("residents"),
+        F.when(F.sum(counted) > 0, F.sum(total) / F.sum(counted)).alias("income_per_person"))
+
+
+def crime_rates_beside_income(crimes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Dated reports per year and area, per thousand of the area's residents."""
+    reports = dated(crimes).groupBy("year", "area").agg(F.count("*").alias("reports"))
+    rate = F.when(F.col("residents") > 0, F.col("reports") / F.col("residents") * 1000)
+    return reports.join(small_side(areas), "area").select(
+        "year", "area", "reports", "residents", rate.alias("reports_per_1000"), "income_per_person")
+
+
+def crime_rate_and_income_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    areas = area_residents(read_zip_areas(spark, data_dir), read_census(spark, data_dir), read_income(spark, data_dir))
+    crimes = read_crimes(spark, data_dir, False)
+    areas = areas.withColumn("area", F.col("area").cast(crimes.schema["area"].dataType))
+    return crime_rates_beside_income(crimes, areas)
+
+
 def income_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_per_capita_rows(read_census(spark, data_dir), read_income(spark, data_dir))
 
@@ -139,3 +173,17 @@ SELECT zip_code, 'census' FROM
   (SELECT zip_code FROM zip_income WHERE zip_code IS NOT NULL
    EXCEPT SELECT zip_code FROM zip_census)
 """
+
+CRIME_RATE_AND_INCOME_BY_AREA_SQL = f"""
+WITH c AS (SELECT zip_code, max(total_population) AS p, max(total_households) AS h FROM zip_census GROUP BY 1),
+i AS (SELECT zip_code, max({_MONEY}) AS m FROM zip_income GROUP BY 1),
+z AS (SELECT area, sum(coalesce(p, 0) * resident_share) AS residents,
+             sum(m * h * resident_share) FILTER (p > 0) AS earned,
+             sum(p * resident_share) FILTER (p > 0 AND m IS NOT NULL AND h IS NOT NULL) AS earners
+      FROM zip_area LEFT JOIN c USING (zip_code) LEFT JOIN i USING (zip_code) GROUP BY area),
+r AS (SELECT CAST(year({duckdb_report_date('date_occ')}) AS INTEGER) AS year, area, count(*) AS reports
+      FROM {DUCKDB_CRIMES} c WHERE {duckdb_report_date('date_occ')} IS NOT NULL GROUP BY 1, 2)
+SELECT year, r.area, reports, residents, CASE WHEN residents > 0 THEN reports / residents * 1000 END AS reports_per_1000,
+       CASE WHEN earners > 0 THEN earned / earners END AS income_per_person
+FROM r JOIN z ON r.area = z.area
+"""

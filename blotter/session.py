@@ -73,3 +73,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/blotter/{job}/{uuid.uuid4().hex}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Points the context's checkpoint folder at the session's ``spark.checkpoint.dir`` when
+    the setting was given after start-up."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
