@@ -32,7 +32,8 @@ from blotter.llm.storage import read, stored
 
 WINDOW, SLACK, UNIT = 4096, 32, 16
 VOCABULARY, END = "word_bpe_49k.json", 2
-_REMEMBERED = 1_000_000
+# Words whose ids a Python worker remembers between tasks: some 20 MB.
+_REMEMBERED = 100_000
 _NUMBERED_AT_ONCE = 50_000
 
 
@@ -56,16 +57,18 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
 
 def token_ids(text: str | None, path: str) -> bytes:
     """Ids of ``text`` as little-endian unsigned 32-bit numbers. The vocabulary never joins
-    text across a blank, so each different piece is encoded once and then remembered."""
+    text across a blank, so each different piece is encoded once. The first ones, which are the
+    frequent ones, are remembered."""
     tokenizer, known = _tokenizer(path)
     words = words_of(text or "")
     new = [word for word in set(words) if word not in known]
-    if len(known) + len(new) > _REMEMBERED:
-        known.clear()
-        new = list(set(words))
     for word, encoding in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
         known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
+    ids = b"".join(map(known.__getitem__, words))
+    if len(known) > _REMEMBERED:
+        for word in new:
+            del known[word]
+    return ids
 
 
 def _pieces(path: str, window: int, end: int):
