@@ -152,13 +152,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     no links; a text of fewer than ``words`` words is one shingle. An empty table gives none.
     """
     sketched = stored(_sketched(docs, words), "near_dedup_sketches")
-    groups = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    members = stored(
-        sketched.drop("bands").join(groups, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "near_dedup_members")
-    buckets = sketched.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
-        F.explode("bands").alias("bucket"), "doc_id")
-    sizes = buckets.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    # Only sets that occur again are joined, from a stored table: a small one is broadcast, and a
+    # set that fills a third of a large one can be split over several tasks.
+    again = stored(sketched.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("rep"), F.count("*").alias("times")).where("times > 1").drop("times"), "near_dedup_equal")
+    named = sketched.join(again, "set_key", "left").withColumn("rep", F.coalesce("rep", "doc_id"))
+    members = stored(named.select("doc_id", "n_shingles", "rep"), "near_dedup_members")
+    buckets = named.where("doc_id = rep").select(F.explode("bands").alias("bucket"), "doc_id")
+    sizes = stored(buckets.groupBy("bucket").agg(
+        F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1"), "near_dedup_sizes")
     shared = stored(buckets.join(sizes, "bucket"), "near_dedup_buckets")
 
     candidates = shared.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
