@@ -173,26 +173,30 @@ def _settled(ranges: DataFrame) -> DataFrame:
 
 
 def _repeated_cores(ranges: DataFrame, *more: Column) -> DataFrame:
-    """Cores that occur more than once and in some wanted range. Counting combines on the map
-    side, and the joins with the result can split a frequent core over several tasks."""
-    return ranges.groupBy("core").agg(F.count("*").alias("times"), F.max("wanted").alias("wanted"), *more).where(
-        "times > 1 and wanted").drop("times", "wanted")
+    """Cores that occur more than once and in some wanted range. They are counted inside each task
+    first, and stored: a join with a stored table can be broadcast when that is small, or split a
+    frequent core over several tasks."""
+    return stored(ranges.groupBy("core").agg(F.count("*").alias("times"), F.max("wanted").alias("wanted"), *more).where(
+        "times > 1 and wanted").drop("times", "wanted"), "suffix_dedup_cores")
 
 
 def _compared(ranges: DataFrame) -> DataFrame:
     """Ranges with a repeated core: ``done`` if the hull is repeated too, ``open`` if the core
     also stands in another hull. Of equal hulls only the first stays open, for the others to be
-    compared with."""
+    compared with. Those first ones come from the hulls' own table, so only the others are joined.
+    """
     cores = _repeated_cores(ranges, (F.min("hull") < F.max("hull")).alias("mixed"))
-    twice = stored(ranges.join(cores, "core"),
-                   "suffix_dedup_repeated")
-    here = F.struct("doc_id", "place")
-    hulls = twice.where("mixed").groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first"))
-    judged = stored(_settled(twice.where("not mixed")).union(
-        twice.where("mixed").join(hulls, "hull").select(
-            *_RANGE, (F.col("times") > 1).alias("done"), (F.col("first") == here).alias("open"))),
-        "suffix_dedup_judged")
-    discard(twice)
+    twice = stored(ranges.join(cores, "core"), "suffix_dedup_repeated")
+    here = F.struct("doc_id", "place", "size", "shift", "width")
+    hulls = stored(twice.where("mixed").groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first")),
+                   "suffix_dedup_hulls")
+    again = hulls.where("times > 1").select("hull", F.col("first.doc_id").alias("first_id"),
+                                            F.col("first.place").alias("first_place"))
+    others = twice.where("mixed").join(again, "hull").where("doc_id != first_id or place != first_place")
+    judged = stored(_settled(twice.where("not mixed").unionByName(others, allowMissingColumns=True)).union(
+        hulls.select(*[F.col(f"first.{c}") for c in _RANGE], (F.col("times") > 1).alias("done"),
+                     F.lit(True).alias("open"))), "suffix_dedup_judged")
+    discard(cores, twice, hulls)
     return judged
 
 
@@ -222,8 +226,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found.append(_compared(ranges))
         else:  # one string each: core and hull are the same
             ranges = stored(ranges.drop("hull"), "suffix_dedup_strings")
-            found.append(stored(_settled(ranges.where("wanted").join(_repeated_cores(ranges), "core")),
-                                "suffix_dedup_judged"))
+            cores = _repeated_cores(ranges)
+            found.append(stored(_settled(ranges.where("wanted").join(cores, "core")), "suffix_dedup_judged"))
+            discard(cores)
         discard(ranges)
 
     @F.pandas_udf("array<struct<low:int,high:int>>")
