@@ -11,6 +11,7 @@ every task derives a document's rate from them, so there is no state to lose.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ FEATURES = 4096
 #: Words after which a longer text does not make its domain more certain.
 EVIDENCE = 12
 ROUNDS, CLOSE = 60, 1e-4
+log = logging.getLogger(__name__)
 #: Shares of the corpus that its languages should have.
 LANGUAGE_TARGETS = {"en": 0.5, "fr": 0.18, "de": 0.18, "es": 0.14}
 
@@ -103,20 +105,37 @@ def mixing_rates(docs: DataFrame, targets: Mapping[str, float]) -> DataFrame:
         # Dividing by a domain's own tokens keeps every step within the stable length.
         steps.append([(g - n) / s if s else 0.0 for g, n, s in zip(goal, now, start, strict=True)])
         now = totals(steps)
+    if max(abs(g - n) for g, n in zip(goal, now, strict=True)) > CLOSE * sum(start):
+        log.warning("targets not reached after %d rounds; shares are now %s", ROUNDS,
+                    {d: round(n / sum(now), 4) for d, n in zip(domains, now, strict=True)})
     return members.withColumn("rate", _rate(steps))
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, float], domain: str = "lang") -> DataFrame:
-    """``docs`` with documents of wanted domains repeated. The smallest positive rate counts as
-    once, so none is lost; a hash of the id settles fractions. Columns as they came; documents
-    without words stay as they are."""
-    rates = stored(mixing_rates(docs.withColumn("domain", F.col(domain)), targets).select("doc_id", "rate"),
-                   "mixing_rates")
-    least = rates.where("rate > 0").agg(F.min("rate")).first()[0] or 1.0
+    """``docs`` with documents of wanted domains repeated. Columns as they came.
+
+    The domain that needs the fewest repeats, of those with a target above 0, appears once, and
+    the others as much more often as their targets ask, so copies are bounded by how far targets
+    and present shares lie apart; a hash of the id settles fractions. A document whose likeliest
+    domain has a target above 0 stays at least once. One of a domain with target 0 goes, unless
+    its rate says otherwise. Documents without words stay as they are.
+    """
+    rates = stored(mixing_rates(docs.withColumn("domain", F.col(domain)), targets), "mixing_rates")
+    size = rates.agg(F.max(F.size("chances"))).first()[0]
+    if size is None:
+        return docs
+    found = docs.where(F.col(domain).isin(list(targets))).select(domain).distinct().collect()
+    wanted = [targets[name] > 0 for name in sorted(row[0] for row in found)]
+    sums = rates.agg(*[F.sum(F.col("tokens") * F.col("chances")[k] * weight)
+                       for k in range(size) for weight in (F.col("rate"), F.lit(1.0))]).first()
+    once = min(sums[2 * k] / sums[2 * k + 1] for k in range(size) if wanted[k] and sums[2 * k])
+    likeliest = F.array_position("chances", F.array_max("chances"))
+    least = F.element_at(F.array(*[F.lit(int(w)) for w in wanted]), likeliest.cast("int"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    times = rates.select("doc_id", F.greatest(F.lit(1), F.floor(F.col("rate") / least + draw)).cast("int").alias("__times"))
-    repeated = docs.join(times, "doc_id", "left").withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.coalesce("__times", F.lit(1)))))
+    times = rates.select(F.col("doc_id").alias("__doc_id"), F.greatest(
+        least, F.floor(F.col("rate") / once + draw)).cast("int").alias("__times"))
+    repeated = docs.join(times, docs["doc_id"] == F.col("__doc_id"), "left").withColumn(
+        "__copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("__times", F.lit(1)))))
     return repeated.select(*docs.columns)
 
 

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,6 +127,34 @@ def test_mixing_reaches_its_targets(docs):
     assert mixing.mixing_rates(labelled, {"absent": 1}).isEmpty()
 
 
+def test_mixing_rates_equal_a_direct_descent(docs):
+    rows = mixing.mixing_rates(docs.withColumn("domain", F.col("lang")), {"aa": 3, "bb": 1}).collect()
+    chances, tokens = np.array([r.chances for r in rows]), np.array([r.tokens for r in rows])
+    rates, start = np.ones(len(rows)), tokens @ chances
+    goal = start.sum() * np.array([0.75, 0.25])
+    for _ in range(mixing.ROUNDS):
+        now = (rates * tokens) @ chances
+        if abs(goal - now).max() <= mixing.CLOSE * start.sum():
+            break
+        rates = np.maximum(0, rates + chances @ ((goal - now) / start))
+    assert np.allclose(rates, [r.rate for r in rows])
+
+
+def test_a_domain_without_a_share_goes_and_the_other_is_not_multiplied(docs):
+    out = mixing.mixed(docs, {"aa": 1, "bb": 0})
+    copies = {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()}
+    chances = {r.doc_id: r.chances for r in mixing.mixing_rates(
+        docs.withColumn("domain", F.col("lang")), {"aa": 1, "bb": 0}).collect()}
+    for row in docs.collect():
+        if row.doc_id not in chances:  # no words
+            assert copies[row.doc_id] == 1
+        elif chances[row.doc_id][0] > 0.99:
+            assert 1 <= copies[row.doc_id] <= 2
+        elif chances[row.doc_id][0] < 0.01:
+            assert row.doc_id not in copies
+    assert out.columns == docs.columns
+
+
 def test_mixing_repeats_but_never_drops(docs):
     out = mixing.mixed(docs, {"aa": 1, "bb": 1})
     assert out.columns == docs.columns
