@@ -92,7 +92,9 @@ def test_likeness(spark):
     assert all(r.near == (1 if r.a == r.b and r.a is not None else 0) for r in got)
 
 
-def test_backoff_scores_equal_their_definition(docs):
+@pytest.mark.parametrize("frequent", [0, 5, lm_scoring.FREQUENT])
+def test_backoff_scores_equal_their_definition(docs, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
     path = packing.vocabulary_path()
     tokenizer = Tokenizer.from_file(path)
     ids = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
