@@ -182,18 +182,28 @@ def _repeated_cores(ranges: DataFrame, *more: Column) -> DataFrame:
 
 def _compared(ranges: DataFrame) -> DataFrame:
     """Ranges with a repeated core: ``done`` if the hull is repeated too, ``open`` if the core
-    also stands in another hull. Of equal hulls only the first stays open, for the others to be
-    compared with. Those first ones come from the hulls' own table, so only the others are joined.
+    also stands in another hull. Of equal hulls only one range stays open, for the others to be
+    compared with.
+
+    A passage stands in the same surroundings nearly everywhere it was copied to. So each core
+    names one of its ranges, picked by a hash, and all others with that range's hull are settled
+    by the join on cores. Only those in rarer surroundings are joined by hull.
     """
-    cores = _repeated_cores(ranges, (F.min("hull") < F.max("hull")).alias("mixed"))
-    twice = stored(ranges.join(cores, "core"), "suffix_dedup_repeated")
-    here = F.struct("doc_id", "place", "size", "shift", "width")
+    pick = F.xxhash64("doc_id", "place")
+    cores = _repeated_cores(ranges, (F.min("hull") < F.max("hull")).alias("mixed"),
+                            *[F.min_by(c, pick).alias(f"usual_{c}") for c in ("hull", "doc_id", "place")])
+    usual = F.col("hull") == F.col("usual_hull")
+    picked = usual & (F.col("doc_id") == F.col("usual_doc_id")) & (F.col("place") == F.col("usual_place"))
+    twice = stored(ranges.join(cores, "core").select("*", usual.alias("usual"), picked.alias("picked")),
+                   "suffix_dedup_repeated")
+    here = F.struct((~F.col("picked")).alias("later"), "doc_id", "place", "size", "shift", "width")
     hulls = stored(twice.where("mixed").groupBy("hull").agg(F.count("*").alias("times"), F.min(here).alias("first")),
                    "suffix_dedup_hulls")
     again = hulls.where("times > 1").select("hull", F.col("first.doc_id").alias("first_id"),
                                             F.col("first.place").alias("first_place"))
-    others = twice.where("mixed").join(again, "hull").where("doc_id != first_id or place != first_place")
-    judged = stored(_settled(twice.where("not mixed").unionByName(others, allowMissingColumns=True)).union(
+    others = twice.where("mixed and not usual").join(again, "hull").where("doc_id != first_id or place != first_place")
+    settled = [_settled(df) for df in (twice.where("not mixed or (usual and not picked)"), others)]
+    judged = stored(reduce(DataFrame.union, settled).union(
         hulls.select(*[F.col(f"first.{c}") for c in _RANGE], (F.col("times") > 1).alias("done"),
                      F.lit(True).alias("open"))), "suffix_dedup_judged")
     discard(cores, twice, hulls)
