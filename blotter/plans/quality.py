@@ -151,13 +151,11 @@ def write_by_year(crimes: DataFrame, out_dir: str) -> None:
     """All rows plus ``occ_year`` as a dataset partitioned by occurrence year, replacing
     earlier contents; undated rows land in the NULL partition.
 
-    No shuffle: each task sorts its own rows by year and writes one file per year it holds.
-    Extracts arrive roughly in publication order, so a task holds few occurrence years and
-    the file count stays near the task count, while a hot year is written by every task
-    that holds it instead of by one.
+    Rows are brought together by year before they are written, so that a year has few files.
+    Adaptive execution splits the large years over several tasks and joins the small ones.
     """
     d = with_occurrence(crimes).withColumn("occ_year", F.col("year")).drop("occ_date", "year")
-    d.write.mode("overwrite").partitionBy("occ_year").parquet(out_dir)
+    d.hint("rebalance", "occ_year").write.mode("overwrite").partitionBy("occ_year").parquet(out_dir)
 
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
