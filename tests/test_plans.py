@@ -36,10 +36,10 @@ def test_top_k_limits_rows_before_the_shuffle(spark, sf01):
     assert "WindowGroupLimit" in text
 
 
-def test_station_lookups_need_no_join(spark, sf01):
-    from blotter.plans import distance as d
-
-    for df in (d.nearest_station_per_incident(spark, sf01), d.weapon_mo_agreement(spark, sf01)):
-        p = plan(df)
-        assert "Subquery" in p
-        assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+def test_station_lookups_pair_and_move_no_reports(spark, sf01):
+    nearest = plan(distance.nearest_station_per_incident(spark, sf01))
+    assert nearest.count("BroadcastHashJoin") >= 2 and "hashpartitioning" not in nearest
+    agreement = plan(distance.weapon_mo_agreement(spark, sf01))
+    assert "Subquery" in agreement
+    for p in (nearest, agreement):
+        assert "NestedLoopJoin" not in p and "CartesianProduct" not in p and "SortMergeJoin" not in p
