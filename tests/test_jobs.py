@@ -74,6 +74,30 @@ def test_two_streams_feed_one_table(spark, sf001):
     assert read_current(spark, target).count() == rows.select("dr_no").distinct().count()
 
 
+def test_merges_leave_stored_rows_where_they_are(spark):
+    target, merges = fresh(spark, "many-merges"), 12
+    for i in range(merges):
+        # report 0 comes in every merge, with the newest version in the fourth
+        day = dt.datetime(2020, 1, 20 if i == 3 else 1)
+        batch = [{"dr_no": n, "loaded_at": day, "area": i} for n in (0, 2 * i + 1, 2 * i + 2)]
+        merge_latest(spark, crimes(spark, batch, True), target)
+    current = read_current(spark, target)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert rows(current.select("dr_no", "area")) == sorted(
+        [(0, 3)] + [(n, (n - 1) // 2) for n in range(1, 2 * merges + 1)], key=lambda r: tuple((False, str(v)) for v in r))
+    written = sum(spark.read.parquet(f"{target}/{v}").count() for v in files.child_names(spark, target))
+    assert written <= 2 * 3 * merges
+
+
+def test_a_merge_continues_a_table_written_whole(spark):
+    target = fresh(spark, "written-whole")
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    publish_version(spark, crimes(spark, [{"dr_no": n, "loaded_at": old, "area": 1} for n in (1, 2)], True), target, 0)
+    merge_latest(spark, crimes(spark, [{"dr_no": 1, "loaded_at": old, "area": 5}], True), target)
+    merge_latest(spark, crimes(spark, [{"dr_no": 2, "loaded_at": new, "area": 5}], True), target)
+    assert rows(read_current(spark, target).select("dr_no", "area")) == [(1, 1), (2, 5)]
+
+
 def test_a_new_checkpoint_publishes_from_batch_zero_again(spark):
     target = fresh(spark, "publish")
     publish_version(spark, spark.range(3), target, batch_id=0)
