@@ -278,6 +278,15 @@ def test_closure_model_beats_crime_code_baseline(spark, sf01):
     assert mine >= base - 0.01
 
 
+def test_closure_model_prepares_reports_once(spark):
+    made_up = [{"dr_no": n, "loaded_at": dt.datetime(2024, 6, 1), "crm_cd": n % 3, "status_desc": ("UNK", "Adult Arrest")[n % 2],
+                "date_rptd": f"01/05/{2023 + n // 30} 12:00:00 AM"} for n in range(40)]
+    scores = models.closure_scores(crimes(spark, made_up, True))
+    # scoring reads the stored features and doesn't look for the current versions again
+    assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert rows(scores.select("dr_no")) == [(n,) for n in range(30, 40)]
+
+
 def test_raw_files_ingest_unchanged(spark, odd):
     from blotter.sources.csv import EXACT_CSV_OPTIONS
 
