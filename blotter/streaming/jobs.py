@@ -28,16 +28,17 @@ REPORT_STREAM_SCHEMA = T.StructType(CRIME_SCHEMA.fields + [T.StructField("period
 # Event-time allowance for late rows.
 LATENESS = "7 days"
 LATE_REPORT_DAYS = 365
-FILES_PER_BATCH = 1
 
 
-def report_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Streaming DataFrame over the landing folder, a bounded number of files per batch."""
-    return (
-        spark.readStream.schema(REPORT_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming DataFrame over the landing folder. A micro-batch takes all files that have
+    landed: a delivery may be many files in no order of time, and reading only some of them
+    would make the rows of the others look late. ``files_per_batch`` bounds a batch where each
+    file holds a stretch of time of its own."""
+    reader = spark.readStream.schema(REPORT_STREAM_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(query: StreamingQuery) -> None:
