@@ -181,3 +181,17 @@ def test_packing_keeps_every_token_once(docs):
     assert max(ends.values()) <= window
     assert sum(ends.values()) > 0.95 * window * len(ends)
     assert packing.packed(docs.where("false"), path).isEmpty()
+
+
+def test_case_and_closing_marks_make_no_new_words():
+    assert set(packing.words_of("École, ÉCOLE. école")) == {"école", ",", "."}
+
+
+def test_words_encoded_apart_are_those_of_the_whole_text():
+    path = packing.vocabulary_path()
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts: case, accents, contractions, special tokens and letters outside Latin-1.
+    for text in ("Ünïque ÿ×ÿ a÷b µ ª. ß, ŸÿŸ", "Don't. o'LL 's, x’s – “Ça”.", "A<|endoftext|>. B <|ENDOFTEXT|>",
+                 "ΟΔΟΣ. İI é E\u0301, Ñandú 12a.\n", "\xa0naïve\x85Tab\tend.  "):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(text, path) == b"".join(i.to_bytes(4, "little") for i in ids)
