@@ -4,11 +4,14 @@ Vectors are lifted to the unit sphere so that a larger inner product is a smalle
 Each table cuts the sphere into buckets by Gaussian projections. The difference of a query and
 its neighbour at distance r projects to a normal value of deviation r, which gives the chance
 that the neighbour lies in a bucket. A query visits buckets from the likeliest on until the
-chances add up to its target, and compares exactly with all members. Queries that meet fewer
-than ``k`` vectors in their buckets are compared with all there are.
+chances add up to its target, and compares exactly with all members.
 
 Buckets are compared in blocks: members and queries of a bucket are both split into parts of
-bounded size, and each pair of parts returns only the best ``k`` of every query.
+bounded size, and each pair of parts returns only the best ``k`` of every query. The more blocks
+a query visits, the more of these are far from its nearest, so a sample of the vectors first
+tells each query a product that more than ``k`` vectors should reach, and blocks return only
+what reaches it. Queries that are left with fewer than ``k`` vectors are compared with all there
+are.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ TABLES, FOUND = 2, 0.97
 BUCKET, PART = 2_000, 4_000
 #: Queries that the distance of the k-th neighbour is measured on.
 MEASURED = 64
+#: The sample that bounds products: this share of the vectors, up to so many components in all.
+SHARE, SAMPLED = 0.25, 1_500_000
+_AT_ONCE = 200
 _WIDTH, _CELLS = 0.7, 4
 
 
@@ -71,20 +77,42 @@ class Hashing:
 
 def best(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` members of the largest inner product for each query, itself left out; equal
-    products go by vec_id. Products are summed in one order, so equal vectors have equal ones."""
+    products go by vec_id. Products are summed in one order, so equal vectors have equal ones.
+    Where ``queries`` has a column ``least``, smaller products are left out."""
     members = members.sort_values("vec_id")
     ids, table = members["vec_id"].to_numpy(), np.stack(members["vector"].to_list())
-    found = []
+    least = queries["least"] if "least" in queries else np.full(len(queries), -np.inf)
+    found, scores = [], []
     rough = np.stack(queries["vector"].to_list()) @ table.T
-    for query, vector, row in zip(queries["vec_id"], queries["vector"], rough, strict=True):
+    for query, vector, edge, row in zip(queries["vec_id"], queries["vector"], least, rough, strict=True):
         row[ids == query] = -np.inf
-        edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+        if len(row) > k:
+            edge = max(edge, np.partition(row, -k)[-k])
         near = np.flatnonzero((row >= edge - 1e-9 * max(1.0, abs(edge))) & (row > -np.inf) if edge > -np.inf
                               else row > -np.inf)
         exact = (table[near] * vector).sum(1)
         order = np.argsort(-exact, kind="stable")[:k]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][order], "score": exact[order]}))
-    return pd.concat(found)
+        found.append(ids[near][order])
+        scores.append(exact[order])
+    return pd.DataFrame({"query_id": np.repeat(queries["vec_id"].to_numpy(), [len(x) for x in found]),
+                         "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
+def least_products(queries: pd.DataFrame, sample: pd.DataFrame, share: float, k: int) -> np.ndarray:
+    """For each query a product that at least ``k`` vectors reach, but for about one query in a
+    thousand, judged by a ``sample`` that holds ``share`` of the vectors."""
+    expected = k * share  # of the k nearest, in the sample
+    place = math.ceil(expected + 3.3 * math.sqrt(expected) + 1)
+    if len(sample) <= place:
+        return np.full(len(queries), -np.inf)
+    ids, table = sample["vec_id"].to_numpy(), np.stack(sample["vector"].to_list())
+    least = []
+    for low in range(0, len(queries), _AT_ONCE):
+        some = queries.iloc[low : low + _AT_ONCE]
+        products = np.stack(some["vector"].to_list()) @ table.T
+        products[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+        least.append(np.partition(products, -place, axis=1)[:, -place])
+    return np.concatenate(least)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -143,7 +171,7 @@ def _compared(members: DataFrame, probes: DataFrame, k: int) -> DataFrame:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         return best(some, others, k)
 
-    return left.select(*key, "vec_id", "vector").groupBy(key).cogroup(
+    return left.select(*key, "vec_id", "vector", "least").groupBy(key).cogroup(
         right.select(*key, "vec_id", "vector").groupBy(key)).applyInPandas(compare, "query_id long, vec_id long, score double")
 
 
@@ -163,6 +191,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     if hashing is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     each = 1 - (1 - FOUND) ** (1 / TABLES)
+    count, size = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    share = min(SHARE, SAMPLED / size / count)
+    sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -172,19 +203,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def probing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(TABLES):
-                yield batch.assign(table=k, bucket=[hashing.probes(v, k, each) for v in batch["vector"]])
+            batch = batch.assign(least=least_products(batch, sample, share, k))
+            for table in range(TABLES):
+                yield batch.assign(table=table, bucket=[hashing.probes(v, table, each) for v in batch["vector"]])
 
     columns = "vec_id long, vector array<double>, table int, bucket "
     members = rows.mapInPandas(placed, columns + "long")
-    probes = asked.mapInPandas(probing, columns + "array<long>").withColumn("bucket", F.explode("bucket"))
+    probes = asked.mapInPandas(probing, columns + "array<long>, least double").withColumn("bucket", F.explode("bucket"))
     found = stored(_ranked(_compared(members, probes, k), k), "neighbours_found")
     short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
     short = stored(short, "neighbours_short")
     if short.isEmpty():
         return found
     one = {"table": F.lit(0), "bucket": F.lit(0).cast("long")}
-    rest = _ranked(_compared(rows.withColumns(one), short.withColumns(one), k), k)
+    all_of_them = short.withColumns({**one, "least": F.lit(float("-inf"))})
+    rest = _ranked(_compared(rows.withColumns(one), all_of_them, k), k)
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(rest)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from blotter.llm import chat, neighbours
@@ -72,3 +73,15 @@ def test_one_huge_vector_hides_no_others(spark):
     hits = [len(set(some) & set(exact)) for some, exact in zip(found, wanted, strict=True)]
     assert all(len(some) == 10 for some in found)
     assert min(hits) >= 9  # the huge one itself may be missed
+
+
+def test_blocks_return_only_vectors_that_may_be_among_the_nearest():
+    table = np.random.Generator(np.random.PCG64(8)).standard_normal((8000, 16))
+    vectors = pd.DataFrame({"vec_id": np.arange(8000), "vector": list(table)})
+    queries, sample = vectors[::100], vectors[1::4]
+    bounded = queries.assign(least=neighbours.least_products(queries, sample, 0.25, 10))
+    returned = pd.concat([neighbours.best(bounded, vectors[low : low + 400], 10) for low in range(0, 8000, 400)])
+    assert len(returned) < 6 * 10 * len(queries)  # of 20 blocks with 10 each
+    nearest = returned.sort_values(["query_id", "score"], ascending=[True, False]).groupby("query_id").head(10)
+    whole = neighbours.best(queries, vectors, 10)
+    assert nearest[["query_id", "vec_id"]].to_numpy().tolist() == whole[["query_id", "vec_id"]].to_numpy().tolist()
