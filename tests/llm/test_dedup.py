@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -107,6 +108,22 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert all(r.n_chars == len(r.text or "") for r in got.values())
 
 
+def test_remaining_texts_and_their_figures_equal_brute_force(spark, tmp_path):
+    texts = {k: t for k, t in _texts().items() if k != 42}
+    shared = "é" + "".join(random.Random(6).choices("abcdefgh", k=450))
+    texts |= {50: f"{shared} one {shared}", 51: shared.replace("é", "©")}  # é and © end in the same byte
+    _table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in suffix_dedup.repeated_passages(spark, str(tmp_path)).collect()}
+    want = _covered(texts, 400)
+    assert {k: r.text for k, r in got.items()} == {
+        k: None if texts[k] is None else left.decode("utf-8", "ignore") for k, left in want.items()}
+    assert {k: (r.n_bytes, r.n_removed, r.kept_sha256) for k, r in got.items()} == {
+        k: (len((texts[k] or "").encode()), len((texts[k] or "").encode()) - len(left), hashlib.sha256(left).hexdigest())
+        for k, left in want.items()}
+    assert (got[30].n_spans, got[50].n_spans, got[6].n_spans) == (1, 2, 0)
+    assert want[51] == "©".encode()[:1] and got[51].text == ""
+
+
 def test_documents_without_an_id_stay_whole(spark):
     passage = " ".join(str(k * k) for k in range(200))
     docs = spark.createDataFrame([(1, passage), (2, passage), (None, passage)], "doc_id long, text string")
